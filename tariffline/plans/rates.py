@@ -192,7 +192,7 @@ WITH messages AS (
   SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp", value,
          decode(value) AS text
   FROM rate_topic WHERE topic = 'room-rates'
-), parsed AS (
+), json_objects AS (
   SELECT *, CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN text END AS obj
   FROM messages
 ), decoded AS (
@@ -202,7 +202,7 @@ WITH messages AS (
               THEN CAST(json_extract_string(obj, '$.month') AS INTEGER) END AS month,
          CASE WHEN json_type(obj, '$.rate') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
               THEN CAST(json_extract_string(obj, '$.rate') AS DOUBLE) END AS rate
-  FROM parsed
+  FROM json_objects
 ), stored AS (
   SELECT * FROM decoded WHERE month IS NOT NULL AND rate IS NOT NULL
 ), current_rates AS (
