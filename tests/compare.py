@@ -27,9 +27,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -37,12 +37,26 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, int) and not isinstance(v, bool):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    # Floats sort by a coarse rounding so that values equal up to summation
+    # order land in the same place on both sides.
+    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float) else
+                  (x if x is not None else 0)) for x in row)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _same(got, want):
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(_close(x, y) for x, y in zip(g, w)) for g, w in zip(got, want))
 
 
 def rows_of_spark(df):
@@ -56,7 +70,7 @@ def rows_of_sql(con, sql):
 def assert_same(df, con, sql, limit=5):
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
-    if got != want:
+    if not _same(got, want):
         from collections import Counter
         g, w = Counter(got), Counter(want)
         extra = list((g - w).elements())[:limit]
