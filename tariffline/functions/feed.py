@@ -30,31 +30,45 @@ def strip_final_newline(value: Column | str) -> Column:
 
 
 def split_records(value: Column | str) -> Column:
-    """Array of the ``;``-terminated records of a payload (one final newline already removed).
+    """Array of the ``;``-terminated records of a payload.
 
-    NULL gives no records, ``''`` one empty record, a payload of only ``;``
-    none; otherwise trailing ``;`` are dropped and the rest split at every
-    ``;``, keeping empty records at the start and inside.
+    One final newline is ignored.  NULL gives no records, ``''`` one empty
+    record, a payload of only ``;`` none; otherwise trailing ``;`` are dropped
+    and the rest split at every ``;``, keeping empty records at the start and
+    inside.  A single regex pass removes the final newline and the trailing
+    separators together.
     """
     v = _col(value)
-    trimmed = F.regexp_replace(v, r";+\z", "")
+    trimmed = F.regexp_replace(v, r";*\n?\z", "")
     empty = F.array().cast("array<string>")
     return (F.when(v.isNull(), empty)
-            .when(v == "", F.array(F.lit("")))
+            .when((v == "") | (v == "\n"), F.array(F.lit("")))
             .when(trimmed == "", empty)
             .otherwise(F.split(trimmed, ";", -1)))
 
 
 def record_fields(record: Column | str) -> tuple[Column, Column, Column]:
     """``(hotel_id, room_type, price)``: the first three ``,``-separated fields, NULL when missing."""
-    parts = F.split(_col(record), ",", -1)
+    return fields_of(F.split(_col(record), ",", -1))
+
+
+def record_parts(record: Column | str) -> Column:
+    """All ``,``-separated fields of a record."""
+    return F.split(_col(record), ",", -1)
+
+
+def fields_of(parts: Column) -> tuple[Column, Column, Column]:
+    """``(hotel_id, room_type, price)`` from the split fields of a record."""
     return F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
 
 
-# A storable price text: white space at both ends, an optional sign, integer
-# digits (leading zeros apart), and optionally a point with decimals, of which
-# only the first three matter for rounding to two places.
-_PRICE_TEXT = r"^\s*([+-]?)0*([0-9]+?)(?:\.([0-9]{1,3})[0-9]*)?\s*$"
+# A storable price text: white space at both ends, an optional sign, at most
+# eleven integer digits once leading zeros are dropped (twelve would reach
+# 10^11), and optionally a point with decimals, of which only the first three
+# matter for rounding to two places.
+_PRICE_TEXT = r"^\s*([+-]?)0*([0-9]{1,11}?)(?:\.([0-9]{1,3})[0-9]*)?\s*$"
+# The number a storable price text stands for, cut to three decimals.
+_PRICE_NUMBER = "$1$2.$30"
 
 
 def price_amount(price: Column | str) -> Column:
@@ -68,13 +82,8 @@ def price_amount(price: Column | str) -> Column:
     zeros before an exact decimal cast: long inputs never lose precision.
     """
     p = _col(price)
-    ok = p.rlike(_PRICE_TEXT)
-    sign = F.regexp_extract(p, _PRICE_TEXT, 1)
-    int_digits = F.regexp_extract(p, _PRICE_TEXT, 2)
-    frac3 = F.rpad(F.regexp_extract(p, _PRICE_TEXT, 3), 3, "0")
-    text3 = F.concat(sign, int_digits, F.lit("."), frac3)
-    # 11 integer digits already reach 10^10 before rounding; longer ones never fit.
-    exact = F.when(ok & (F.length(int_digits) <= 11), text3.try_cast("decimal(15,3)"))
+    number = F.regexp_replace(p, _PRICE_TEXT, _PRICE_NUMBER)
+    exact = F.when(p.rlike(_PRICE_TEXT), number.try_cast("decimal(15,3)"))
     rounded = F.round(exact, 2)
     return F.when(F.abs(rounded) < F.lit(PRICE_LIMIT), rounded.cast("decimal(12,2)"))
 

@@ -28,15 +28,21 @@ def split_payloads(payloads: DataFrame, keep_empty: bool = False) -> DataFrame:
     NULL ``pos`` and ``record``, which per-payload counts need.
     """
     others = [c for c in payloads.columns if c != "value"]
-    records = ff.split_records(ff.strip_final_newline("value"))
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return payloads.select(*others, explode(records).alias("pos", "record"))
+    return payloads.select(*others, explode(ff.split_records("value")).alias("pos", "record"))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add ``hotel_id``, ``room_type`` and ``price`` strings, by position, untrimmed."""
-    hotel_id, room_type, price = ff.record_fields("record")
-    return records.withColumns({"hotel_id": hotel_id, "room_type": room_type, "price": price})
+    """Add ``hotel_id``, ``room_type`` and ``price`` strings, by position, untrimmed.
+
+    The record is split once, inside a one-row generator, and the three
+    fields are read from that array.
+    """
+    others = [c for c in records.columns]
+    parts = records.select(*others, F.inline(F.array(F.struct(ff.record_parts("record").alias("_parts")))))
+    hotel_id, room_type, price = ff.fields_of(F.col("_parts"))
+    return parts.select(*others, hotel_id.alias("hotel_id"), room_type.alias("room_type"),
+                        price.alias("price"))
 
 
 def classify_records(parsed: DataFrame) -> DataFrame:

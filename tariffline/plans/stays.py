@@ -16,7 +16,8 @@ from tariffline.operators.records import RECORD_ORDER
 from tariffline.operators.series import asof_lookup
 from tariffline.plans import prices as prices_plan
 from tariffline.plans import rates as rates_plan
-from tariffline.sources.tables import read_table
+from tariffline.session import new_work_dir
+from tariffline.sources.tables import materialize, read_table
 
 CALENDAR_MONTHS = tuple(range(1, 13))
 
@@ -79,14 +80,19 @@ def season_stay_summary(spark: SparkSession, folder: str) -> DataFrame:
     return stay_season_summary(seasonal_rate(spark, folder))
 
 
-def quote_stays(stays: DataFrame, payloads: DataFrame, bucket: str = "day") -> DataFrame:
+def quote_stays(stays: DataFrame, payloads: DataFrame, bucket: str = "day",
+                records_path: str | None = None) -> DataFrame:
     """Stays with the room's latest valid feed price received at or before booking.
 
     Adds ``price`` (NULL when no such record) and ``known_room`` (the exact room
-    has at least one valid record at all).
+    has at least one valid record at all).  The narrow valid records feed
+    three branches; with ``records_path`` they are written there once and read
+    back instead of parsing the feed three times.
     """
     records = prices_plan.storable_records(payloads, distinct=False).select(
         "hotel_id", "room_type", *RECORD_ORDER, "amount")
+    if records_path:
+        records = materialize(records, records_path)
     priced = asof_lookup(stays, records, ["hotel_id", "room_type"], "booked_at",
                          list(RECORD_ORDER), ["amount"], bucket=bucket)
     known = records.select("hotel_id", "room_type").distinct().withColumn("known_room", F.lit(True))
@@ -97,7 +103,8 @@ def quote_stays(stays: DataFrame, payloads: DataFrame, bucket: str = "day") -> D
 
 def stay_quotes_frame(spark: SparkSession, folder: str) -> DataFrame:
     stays = with_rate(load_stays(spark, folder))
-    return quote_stays(stays, prices_plan.load_payloads(spark, folder))
+    return quote_stays(stays, prices_plan.load_payloads(spark, folder),
+                       records_path=new_work_dir(spark, "valid-records"))
 
 
 def stay_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +118,8 @@ def stay_quotes(spark: SparkSession, folder: str) -> DataFrame:
 def unpriced_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Stays that cannot be quoted because no feed price for their room existed at booking."""
     stays = load_stays(spark, folder, "stay_id", "hotel_id", "room_type", "booked_at")
-    quoted = quote_stays(stays, prices_plan.load_payloads(spark, folder))
+    quoted = quote_stays(stays, prices_plan.load_payloads(spark, folder),
+                         records_path=new_work_dir(spark, "valid-records"))
     reason = (F.when(F.col("room_type").isNull(), F.lit("no_room"))
               .when(~F.col("known_room"), F.lit("unknown_room"))
               .otherwise(F.lit("not_yet_priced")))

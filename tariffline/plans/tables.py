@@ -19,7 +19,7 @@ from tariffline.plans import stays as stays_plan
 from tariffline.session import new_work_dir
 from tariffline.sinks.keyed_table import KeyedTable, SnapshotTable
 from tariffline.sinks.topic import write_topic
-from tariffline.sources.tables import read_table
+from tariffline.sources.tables import materialize, read_table
 
 ROOM_KEY = ("hotel_id", "room_type")
 
@@ -66,23 +66,37 @@ def price_changes_between(stored: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def run_price_merge(spark: SparkSession, folder: str, target: str) -> SnapshotTable:
-    """Load the stored price table into ``target`` (if empty) and merge the feed into it.
+    """Merge the feed into the price table at ``target``, which starts as the stored table.
 
-    Invalid feed records are written to ``<target>_rejects``.  The merged table
-    replaces the current one atomically; running the merge again with the
-    same feed gives the same table.
+    The feed is parsed once: its records are written to ``<target>_records``
+    (valid and rejected, with the reason), the rejects are what the merge
+    quarantines, and the latest valid price per key comes from the same file.
+    The merged table replaces the current one atomically; running the merge
+    again with the same feed gives the same table.
     """
     table = SnapshotTable(target)
-    if table.committed_version(spark) is None:
-        table.publish(spark, read_table(spark, folder, "stored_prices", "hotel_id", "room_type",
-                                        "price", "written_at"))
-    payloads = prices_plan.load_payloads(spark, folder)
-    prices_plan.record_rejects(payloads).write.mode("overwrite").parquet(target.rstrip("/") + "_rejects")
-    merged = merge_prices(table.read(spark), prices_plan.current_prices(payloads))
-    table.publish(spark, merged)
+    current = (table.read(spark) if table.committed_version(spark) is not None else
+               read_table(spark, folder, "stored_prices", "hotel_id", "room_type", "price", "written_at"))
+    payloads = prices_plan.unique_payloads(
+        prices_plan.load_payloads(spark, folder).select("payload_id", "received_at", "value"))
+    records = materialize(
+        payload_price_records(payloads).select(
+            "payload_id", F.col("pos").cast("int").alias("pos"), "received_at", "record",
+            "hotel_id", "room_type", "amount", "reason"),
+        target.rstrip("/") + "_records")
+    latest = latest_by_key(records.where(F.col("reason").isNull()), ROOM_KEY, RECORD_ORDER, ["amount"])
+    feed_prices = latest.select(*ROOM_KEY, F.col("amount").alias("price"),
+                                F.col("received_at").alias("updated_at"))
+    table.publish(spark, merge_prices(current, feed_prices))
     return table
 
 
+def merge_rejects(target: str, spark: SparkSession) -> DataFrame:
+    """The quarantined records of the last price merge into ``target``."""
+    return (spark.read.parquet(target.rstrip("/") + "_records").where(F.col("reason").isNotNull())
+            .select("payload_id", "pos", "record", "reason"))
+
+
 def price_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the feed's latest valid prices into the stored price table, newer write winning."""
     target = new_work_dir(spark, "price-table")
@@ -114,18 +128,18 @@ def rate_changes_between(stored: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def run_rate_merge(spark: SparkSession, folder: str, target: str) -> SnapshotTable:
-    """Load the stored rate table into ``target`` (if empty) and merge the topic into it.
+    """Merge the topic into the rate table at ``target``, which starts as the stored table.
 
     Messages with a month but no rate go to ``<target>_rejects``.
     """
     table = SnapshotTable(target)
-    if table.committed_version(spark) is None:
-        table.publish(spark, rates_plan.load_stored_rates(spark, folder))
+    current = (table.read(spark) if table.committed_version(spark) is not None else
+               rates_plan.load_stored_rates(spark, folder))
     decoded = rates_plan.decoded_messages(spark, folder, distinct=True)
     (decoded.where(F.col("month").isNotNull() & F.col("rate").isNull())
      .write.mode("overwrite").parquet(target.rstrip("/") + "_rejects"))
-    current = rates_plan.current_rates(rates_plan.stored_messages(spark, folder, distinct=False))
-    table.publish(spark, merge_rates(table.read(spark), current))
+    latest = rates_plan.current_rates(rates_plan.stored_messages(spark, folder, distinct=False))
+    table.publish(spark, merge_rates(current, latest))
     return table
 
 

@@ -40,3 +40,14 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (in the shared work folder) and read it back.
+
+    Used where one expensive intermediate result feeds several branches of a
+    job: the branches then read the written table instead of recomputing it,
+    and the lineage is cut, so a lost executor does not recompute it either.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -23,7 +23,7 @@ SPLIT_CASES = [
 
 def test_split_records_follows_the_feed_rule(spark):
     df = _one_column(spark, [v for v, _ in SPLIT_CASES])
-    got = [r[0] for r in df.select(ff.split_records(ff.strip_final_newline("v"))).collect()]
+    got = [r[0] for r in df.select(ff.split_records("v")).collect()]
     assert got == [want for _, want in SPLIT_CASES]
 
 
