@@ -23,7 +23,8 @@ from tariffline.operators.keyed import latest_by_key, one_per_key
 from tariffline.operators.records import (RECORD_ORDER, payload_price_records, rejected_records,
                                           split_payloads, parse_records, valid_records)
 from tariffline.operators.series import value_changes
-from tariffline.sources.tables import read_table, spread
+from tariffline.session import new_work_dir
+from tariffline.sources.tables import materialize, read_table, spread
 
 ROOM_KEY = ("hotel_id", "room_type")
 
@@ -122,8 +123,17 @@ def prices_as_of(spark: SparkSession, folder: str, moment: dt.datetime = DEFAULT
 
 
 def price_changes(payloads: DataFrame, bucket: str = "day") -> DataFrame:
-    """Change log: per room, the first valid record and every record whose amount changed."""
-    records = storable_records(payloads, distinct=False)
+    """Change log: per room, the first valid record and every record whose amount changed.
+
+    The change search reads its input in three branches (rows inside a bucket,
+    the first row of each bucket, the per-bucket carry), so the narrow valid
+    records are written once to the work folder and read back, instead of
+    parsing the feed three times.
+    """
+    spark = payloads.sparkSession
+    records = materialize(
+        storable_records(payloads, distinct=False).select(*ROOM_KEY, *RECORD_ORDER, "amount"),
+        new_work_dir(spark, "valid-records"))
     changes = value_changes(records, ROOM_KEY, RECORD_ORDER, "amount", bucket=bucket)
     return changes.select("payload_id", "pos", "hotel_id", "room_type",
                           F.col("received_at").alias("changed_at"),

@@ -225,8 +225,10 @@ def load_price_history(payloads: DataFrame, target: str) -> None:
         F.col("price").alias("price_text"), F.col("amount").alias("price"), "arrival_date")
     rejects = records.where(F.col("reason").isNotNull()).select(
         "payload_id", "pos", "received_at", "record", "reason", "arrival_date")
+    # Each task writes its rows into their date folders, so a busy day is
+    # written by many tasks instead of one.
     for rows, path in ((valid, target), (rejects, target.rstrip("/") + "_rejects")):
-        (rows.repartition("arrival_date").write.mode("overwrite")
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival_date").parquet(path))
 

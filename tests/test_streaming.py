@@ -111,3 +111,13 @@ def test_keyed_table_rows_keep_their_order_columns(spark, scratch):
     table.write_batch(valid, 0)  # a retried batch replaces itself
     assert _batches(table.path) == ["batch=0"]
     assert set(table.read(spark).columns) >= {"hotel_id", "room_type", "price", *RECORD_ORDER}
+
+
+def test_store_batches_write_the_latest_row_per_key_in_bulk(spark, scratch):
+    from tariffline.sinks.external import store_batches
+    store = os.path.join(scratch, "store")
+    # A Parquet folder stands in for the key-value store's data source here.
+    write = store_batches(["k"], ["t"], ["v"], {"path": store}, fmt="parquet")
+    write(spark.createDataFrame([("a", 1, 10), ("a", 2, 20), ("b", 1, 5)], "k string, t int, v int"), 0)
+    write(spark.createDataFrame([("a", 3, 30)], "k string, t int, v int"), 1)
+    assert _rows(spark.read.parquet(store)) == [("a", 20), ("a", 30), ("b", 5)]
