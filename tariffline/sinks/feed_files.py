@@ -21,5 +21,5 @@ def write_feed_files(payloads: DataFrame, target: str, group_col: str) -> DataFr
     (payloads.select(group_col, body.alias("value"))
      .write.mode("errorifexists").option("lineSep", ";").partitionBy(group_col).text(target))
     spark = payloads.sparkSession
-    return spark.read.option("wholetext", True).text(target).select(
+    return spark.read.text(target, wholetext=True).select(
         F.col(group_col).cast(payloads.schema[group_col].dataType).alias(group_col), "value")

@@ -45,7 +45,7 @@ def read_price_feed(spark: SparkSession, fmt: str = "table", path: str | None =
     if fmt == "table":
         return reader.schema(FEED_SCHEMA).parquet(_file_source_path(path))
     if fmt == "text":
-        files = reader.option("wholetext", True).text(path)
+        files = reader.text(path, wholetext=True)
         return files.select(
             F.xxhash64(F.col("_metadata.file_path")).alias("payload_id"),
             F.lit(None).cast("string").alias("source_host"),

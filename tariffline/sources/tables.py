@@ -36,10 +36,13 @@ def spread(df: DataFrame) -> DataFrame:
     scans in one task and the CPU-heavy text parsing after it would run on one
     core.  Large tables have many splits and pass through unchanged.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD keep the scan's own split.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
