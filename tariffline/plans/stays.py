@@ -22,10 +22,16 @@ from tariffline.sources.tables import materialize, read_table
 CALENDAR_MONTHS = tuple(range(1, 13))
 
 
-def load_stays(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """One row per stay, with the requested columns."""
+def load_stays(spark: SparkSession, folder: str, *columns: str, where=None) -> DataFrame:
+    """One row per stay, with the requested columns.
+
+    ``where`` filters before copies are dropped; copies are identical rows,
+    so this is the same as filtering after, but it reaches the Parquet scan.
+    """
     cols = columns or ("stay_id", "hotel_id", "room_type", "stay_date", "draw", "booked_at")
     stays = read_table(spark, folder, "stay_nights", *dict.fromkeys(["stay_id", *cols]))
+    if where is not None:
+        stays = stays.where(where)
     return one_per_key(stays, ["stay_id"]).select(*cols)
 
 
@@ -144,7 +150,8 @@ def quote_with_current(stays: DataFrame, prices: DataFrame, rates: DataFrame) ->
 def stay_quotes_topic_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each stay quoted from the current room price and the current published month rate."""
     return quote_with_current(
-        load_stays(spark, folder, "stay_id", "hotel_id", "room_type", "stay_date"),
+        load_stays(spark, folder, "stay_id", "hotel_id", "room_type", "stay_date",
+                   where=F.col("stay_date").isNotNull()),
         prices_plan.current_room_prices(spark, folder),
         rates_plan.current_month_rates(spark, folder))
 

@@ -5,7 +5,8 @@ to its own ``batch=<id>`` folder, already reduced to one row per key, and a
 retried batch overwrites only its own folder, so replaying a batch changes
 nothing.  Reads reduce all batches to the latest row per key by the table's
 explicit order columns; the result therefore does not depend on batch sizes,
-batch order or repeats.  ``compact`` folds all batches into one.
+batch order or repeats.  Read cost grows with the number of batches; a
+table format with a native MERGE is the place for long-lived tables.
 
 ``SnapshotTable`` holds a whole table per version.  A new version is written to
 its own folder and then committed by appending one row to a commit log;
@@ -64,12 +65,6 @@ class KeyedTable:
             return spark.createDataFrame([], "reject STRING").limit(0)
         return rows.dropDuplicates(list(unique_by)) if unique_by else rows
 
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Fold every batch up to now into batch ``batch_id``; older batch folders stay
-        readable and change nothing, since the fold holds their latest rows."""
-        current = self.read(spark)
-        current.write.mode("overwrite").parquet(self._batch_dir(self.path, batch_id))
-
 
 @dataclass(frozen=True)
 class SnapshotTable:
