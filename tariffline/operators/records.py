@@ -1,8 +1,8 @@
 """From price-feed payloads to parsed, validated price records.
 
 All steps are narrow (no shuffle): a payload row becomes its records with
-``posexplode``, and parsing and validation are column expressions, so the whole
-chain runs inside one whole-stage-codegen span next to the scan.
+``posexplode``, and parsing and validation are JVM column expressions, so the
+whole chain runs in the scan's stage without leaving the JVM.
 """
 
 from __future__ import annotations
@@ -16,11 +16,6 @@ from tariffline.functions import feed as ff
 RECORD_ORDER = ("received_at", "payload_id", "pos")
 
 
-def clean_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads with one final newline removed from ``value``."""
-    return payloads.withColumn("value", ff.strip_final_newline("value"))
-
-
 def split_payloads(payloads: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per record: the payload's columns (``value`` dropped) plus ``pos`` and ``record``.
 
@@ -38,7 +33,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     The record is split once, inside a one-row generator, and the three
     fields are read from that array.
     """
-    others = [c for c in records.columns]
+    others = list(records.columns)
     parts = records.select(*others, F.inline(F.array(F.struct(ff.record_parts("record").alias("_parts")))))
     hotel_id, room_type, price = ff.fields_of(F.col("_parts"))
     return parts.select(*others, hotel_id.alias("hotel_id"), room_type.alias("room_type"),
@@ -52,7 +47,7 @@ def classify_records(parsed: DataFrame) -> DataFrame:
     it or on the reason then read a computed column instead of having the
     parsing expression copied into them by the optimizer.
     """
-    others = [c for c in parsed.columns]
+    others = list(parsed.columns)
     amounts = parsed.select(*others, F.inline(F.array(F.struct(
         ff.price_amount("price").alias("amount")))))
     return amounts.withColumn("reason", ff.reject_reason("hotel_id", "room_type", "price", "amount"))

@@ -37,8 +37,7 @@ DEFAULT_ALLOWED_DELAY = "1 hour"
 
 def load_payloads(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
     """The payload columns the record jobs need, plus ``extra`` ones."""
-    return spread(read_table(spark, folder, "feed_payloads", "payload_id", "received_at", "value",
-                             *extra))
+    return read_table(spark, folder, "feed_payloads", "payload_id", "received_at", "value", *extra)
 
 
 def unique_payloads(payloads: DataFrame) -> DataFrame:
@@ -86,11 +85,12 @@ def price_record_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def storable_records(payloads: DataFrame, distinct: bool) -> DataFrame:
     """Valid records with ``received_at, payload_id, pos, hotel_id, room_type, price, amount``.
 
-    ``distinct`` drops payload copies first; jobs insensitive to copies pass False.
+    ``distinct`` drops payload copies first (its shuffle also spreads the
+    parsing over all tasks); jobs insensitive to copies pass False, and their
+    scan is spread instead when it has fewer splits than the cluster has slots.
     """
     base = payloads.select("payload_id", "received_at", "value")
-    if distinct:
-        base = unique_payloads(base)
+    base = unique_payloads(base) if distinct else spread(base)
     return valid_records(base).withColumn("pos", F.col("pos").cast("int"))
 
 
@@ -221,27 +221,31 @@ def feed_payload_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_summary(payloads: DataFrame) -> DataFrame:
-    """Per sending host: payloads, NULL payloads, records, valid, rejected, hotels, period."""
-    base = unique_payloads(payloads.select("payload_id", "source_host", "received_at", "value"))
+    """Per sending host: payloads, NULL payloads, records, valid, rejected, hotels, period.
+
+    Records are counted per (payload, valid hotel) right after copy removal,
+    which keeps the payload partitioning, so the feed is parsed once; the
+    per-host step then works on that much smaller table.
+    """
+    base = unique_payloads(payloads.select("payload_id", "source_host", "received_at", "value")) \
+        .withColumn("is_null", F.col("value").isNull())
+    records = payload_price_records(base, keep_empty=True)
     valid = F.col("pos").isNotNull() & F.col("reason").isNull()
-    flagged = base.withColumn("is_null", F.col("value").isNull().cast("int"))
-    records = payload_price_records(flagged, keep_empty=True)
-    per_payload = records.groupBy("payload_id", "source_host", "received_at", "is_null").agg(
+    per_hotel = records.groupBy(
+        "payload_id", "source_host", "received_at", "is_null",
+        F.when(valid, F.col("hotel_id")).alias("valid_hotel")).agg(
         F.count("pos").alias("records"), F.count(F.when(valid, 1)).alias("valid"))
-    per_host = per_payload.groupBy("source_host").agg(
-        F.count("*").alias("payloads"),
-        F.sum("is_null").cast("bigint").alias("null_payloads"),
+    per_host = per_hotel.groupBy("source_host").agg(
+        F.count_distinct("payload_id").alias("payloads"),
+        F.count_distinct(F.when(F.col("is_null"), F.col("payload_id"))).alias("null_payloads"),
         F.sum("records").cast("bigint").alias("records"),
         F.sum("valid").cast("bigint").alias("valid"),
+        F.count_distinct("valid_hotel").alias("hotels"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"))
-    hotels = (records.where(valid).select("source_host", "hotel_id").distinct()
-              .groupBy("source_host").agg(F.count("*").alias("hotels")))
-    return (per_host.join(hotels, "source_host", "left")
-            .select("source_host", "payloads", "null_payloads", "records", "valid",
-                    (F.col("records") - F.col("valid")).alias("rejected"),
-                    F.coalesce("hotels", F.lit(0)).alias("hotels"),
-                    "first_received", "last_received"))
+    return per_host.select("source_host", "payloads", "null_payloads", "records", "valid",
+                           (F.col("records") - F.col("valid")).alias("rejected"), "hotels",
+                           "first_received", "last_received")
 
 
 def feed_source_summary(spark: SparkSession, folder: str) -> DataFrame:

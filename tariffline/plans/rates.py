@@ -37,7 +37,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The decode runs inside a one-row ``inline`` generator, so filters on the
     decoded fields do not make the optimizer parse the JSON a second time.
     """
-    others = [c for c in messages.columns]
+    others = list(messages.columns)
     return messages.select(*others, F.inline(F.array(fr.decode_rate_message("value"))))
 
 

@@ -19,7 +19,7 @@ from tariffline.plans import stays as stays_plan
 from tariffline.session import new_work_dir
 from tariffline.sinks.keyed_table import KeyedTable, SnapshotTable
 from tariffline.sinks.topic import write_topic
-from tariffline.sources.tables import materialize, read_table
+from tariffline.sources.tables import materialize, read_table, spread
 
 ROOM_KEY = ("hotel_id", "room_type")
 
@@ -183,7 +183,7 @@ def write_price_batches(table: KeyedTable, batches: list[DataFrame]) -> None:
 
 def price_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write parsed price rows in overlapping, repeated batches into the keyed price table."""
-    payloads = prices_plan.load_payloads(spark, folder)
+    payloads = spread(prices_plan.load_payloads(spark, folder))
     records = payload_price_records(payloads).withColumn("pos", F.col("pos").cast("int"))
     table = price_table(new_work_dir(spark, "price-keyed"))
     write_price_batches(table, overlapping_batches(records, "received_at"))
