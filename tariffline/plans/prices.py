@@ -146,6 +146,32 @@ def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return price_changes(load_payloads(spark, folder))
 
 
+# Default age of ``stale_room_prices``: a room not re-sent for a week.
+DEFAULT_STALE_AFTER_DAYS = 7
+
+
+def stale_prices(payloads: DataFrame, days: int = DEFAULT_STALE_AFTER_DAYS) -> DataFrame:
+    """Current prices last received more than ``days`` before the newest arrival in the feed.
+
+    Hotels resend their whole catalog, so a room whose price stops arriving
+    has usually been dropped from it; the price table still holds it.  The
+    newest arrival is one scalar, computed by an aggregate and read back.
+    """
+    newest = payloads.agg(F.max("received_at")).first()[0]
+    current = current_prices(payloads)
+    if newest is None:
+        return current.select(*ROOM_KEY, "price", "updated_at",
+                              F.lit(None).cast("double").alias("age_days")).limit(0)
+    age = (F.unix_micros(F.lit(newest)) - F.unix_micros("updated_at")) / F.lit(86_400e6)
+    return (current.withColumn("age_days", age.cast("double"))
+            .where(F.col("updated_at") < F.lit(newest) - F.expr(f"INTERVAL {int(days)} DAYS")))
+
+
+def stale_room_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Rooms whose current price has not been re-sent for a week before the newest arrival."""
+    return stale_prices(load_payloads(spark, folder))
+
+
 # --------------------------------------------------------------------------
 # Summaries of the current prices
 # --------------------------------------------------------------------------
@@ -516,3 +542,11 @@ SELECT hotel_id,
                   ORDER BY room_type) AS value
 FROM current_prices GROUP BY hotel_id
 """
+
+STALE_ROOM_PRICES_SQL = FEED_RECORDS_SQL + """
+SELECT hotel_id, room_type, price, updated_at,
+       CAST(epoch_us((SELECT max(received_at) FROM feed_payloads)) - epoch_us(updated_at) AS DOUBLE)
+         / 86400e6 AS age_days
+FROM current_prices
+WHERE updated_at < (SELECT max(received_at) FROM feed_payloads) - INTERVAL 7 DAY
+"""

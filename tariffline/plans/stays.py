@@ -133,6 +133,20 @@ def unpriced_stays(spark: SparkSession, folder: str) -> DataFrame:
             .select("stay_id", "hotel_id", "room_type", reason.alias("reason")))
 
 
+def month_revenue(quotes: DataFrame) -> DataFrame:
+    """Per hotel and stay month: quoted stays, their total and their mean quote."""
+    return (quotes.withColumn("month", F.month("stay_date").cast("int"))
+            .groupBy("hotel_id", "month").agg(
+                F.count("*").alias("quoted_stays"),
+                F.sum("quote").alias("revenue"),
+                F.avg("quote").alias("avg_quote")))
+
+
+def hotel_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected room revenue per hotel and stay month, from the stay quotes."""
+    return month_revenue(stay_quotes(spark, folder))
+
+
 def quote_with_current(stays: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
     """Quotes from the current room price and the current rate of the stay's month.
 
@@ -231,3 +245,7 @@ FROM stays s JOIN current_prices p ON p.hotel_id = s.hotel_id AND p.room_type =
 JOIN current_rates r ON r.month = month(s.stay_date)
 WHERE s.stay_date IS NOT NULL
 """
+
+HOTEL_MONTH_REVENUE_SQL = "SELECT hotel_id, CAST(month(stay_date) AS INTEGER) AS month, " \
+    "count(*) AS quoted_stays, sum(quote) AS revenue, avg(quote) AS avg_quote FROM (" + \
+    STAY_QUOTES_SQL + ") GROUP BY ALL"
