@@ -121,3 +121,23 @@ def test_store_batches_write_the_latest_row_per_key_in_bulk(spark, scratch):
     write(spark.createDataFrame([("a", 1, 10), ("a", 2, 20), ("b", 1, 5)], "k string, t int, v int"), 0)
     write(spark.createDataFrame([("a", 3, 30)], "k string, t int, v int"), 1)
     assert _rows(spark.read.parquet(store)) == [("a", 20), ("a", 30), ("b", 5)]
+
+
+def test_closed_sessions_are_exact_sessions(spark, scratch):
+    # Payloads stored in four files by arrival time, read oldest file first.
+    payloads = spark.read.parquet(table_path(FOLDER, "feed_payloads")).orderBy("received_at").toPandas()
+    feed_dir = os.path.join(scratch, "feed")
+    for i, chunk in enumerate(range(0, len(payloads), (len(payloads) + 3) // 4)):
+        part = os.path.join(feed_dir, f"part{i}")
+        rows = payloads.iloc[chunk:chunk + (len(payloads) + 3) // 4]
+        spark.createDataFrame(rows, spark.read.parquet(table_path(FOLDER, "feed_payloads")).schema) \
+            .coalesce(1).write.parquet(part)
+        for name in os.listdir(part):
+            os.utime(os.path.join(part, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    feed = read_price_feed(spark, "table", os.path.join(feed_dir, "*"), max_files_per_trigger=1)
+    sink = os.path.join(scratch, "sessions")
+    jobs.closed_sessions(feed, sink, os.path.join(scratch, "cp"), delay="1 hour",
+                         trigger=jobs.TO_END).awaitTermination()
+    exact = set(_rows(jobs.feed_connection_sessions(spark, FOLDER)))
+    closed = set(_rows(spark.read.parquet(sink)))
+    assert closed and closed <= exact
