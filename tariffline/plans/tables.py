@@ -225,10 +225,11 @@ def load_price_history(payloads: DataFrame, target: str) -> None:
         F.col("price").alias("price_text"), F.col("amount").alias("price"), "arrival_date")
     rejects = records.where(F.col("reason").isNotNull()).select(
         "payload_id", "pos", "received_at", "record", "reason", "arrival_date")
-    # Each task writes its rows into their date folders, so a busy day is
-    # written by many tasks instead of one.
+    # Range partitioning by (date, payload) gives each task a contiguous slice:
+    # a busy day spreads over many tasks, and each task writes into one or two
+    # date folders instead of one file per date.
     for rows, path in ((valid, target), (rejects, target.rstrip("/") + "_rejects")):
-        (rows.write.mode("overwrite")
+        (rows.repartitionByRange("arrival_date", "payload_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival_date").parquet(path))
 
