@@ -100,3 +100,35 @@ def test_sender_time_ingest_drops_payloads_behind_the_watermark(spark, scratch):
                                       trigger=jobs.TO_END).awaitTermination()
     got = _rows(table.read(spark).select("hotel_id", "room_type", F.col("price").cast("string")))
     assert got == [("h1", "twin", "85.00")]
+
+
+def test_keyed_updates_walkthrough(spark, scratch):
+    # Made-up batches: three payloads and five rate messages over three batches.
+    t0 = dt.datetime(2026, 3, 2)
+    payload_rows = [(0, [(1, t0, "h1,twin,80;h1,suite,200;")]),
+                    (1, [(2, t0 + dt.timedelta(hours=1), "h1,twin,95;h1,twin,90;h2,twin,70;")]),
+                    (2, [(3, t0 + dt.timedelta(hours=2), "h1,suite,free;")])]
+    prices_table = price_table(os.path.join(scratch, "prices"))
+    from tariffline.operators.records import payload_price_records
+    batches = [payload_price_records(spark.createDataFrame(
+        rows, "payload_id bigint, received_at timestamp, value string")).withColumn("pos", F.col("pos").cast("int"))
+        for _, rows in payload_rows]
+    tables.write_price_batches(prices_table, batches)
+    want = [("h1", "suite", "200.00"), ("h1", "twin", "90.00"), ("h2", "twin", "70.00")]
+
+    def current():
+        return _rows(prices_table.read(spark).select("hotel_id", "room_type", F.col("price").cast("string")))
+
+    assert current() == want
+    assert prices_table.read_rejects(spark).count() == 1
+    tables.write_price_batches(prices_table, batches[:2])  # replaying batches 0 and 1
+    assert current() == want
+
+    rate_rows = [[(0, 0, t0, 6, 1.5), (0, 1, t0, 1, 1.1)],
+                 [(0, 2, t0, 6, 2.9), (0, 3, t0, 6, 2.1)],
+                 [(0, 4, t0, 1, None)]]
+    rates_table = tables.rate_table(os.path.join(scratch, "rates"))
+    schema = "partition int, offset bigint, timestamp timestamp, month int, rate double"
+    tables.write_rate_batches(rates_table, [spark.createDataFrame(r, schema) for r in rate_rows])
+    assert _rows(rates_table.read(spark).select("month", "rate")) == [(1, 1.1), (6, 2.1)]
+    assert rates_table.read_rejects(spark).count() == 1
