@@ -530,12 +530,6 @@ SELECT count(DISTINCT (hotel_id, room_type)) AS room_keys, count(DISTINCT hotel_
 FROM valid
 """
 
-ROOM_TYPE_PRICE_QUANTILES_EXACT_SQL = FEED_RECORDS_SQL + """
-SELECT room_type, count(*) AS records,
-       quantile_disc(amount, 0.5) AS p50, quantile_disc(amount, 0.9) AS p90
-FROM valid GROUP BY room_type
-"""
-
 PRICE_FEED_ENCODE_SQL = FEED_RECORDS_SQL + """
 SELECT hotel_id,
        string_agg(hotel_id || ',' || room_type || ',' || CAST(price AS VARCHAR) || ';', ''

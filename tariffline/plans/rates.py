@@ -232,12 +232,6 @@ SELECT s.month, count(*) AS messages, count(DISTINCT s.rate) AS distinct_rates,
 FROM stored s JOIN current_rates c USING (month) GROUP BY s.month
 """
 
-RATE_QUANTILES_BY_MONTH_EXACT_SQL = TOPIC_MESSAGES_SQL + """
-SELECT month, count(*) AS messages, quantile_disc(rate, 0.25) AS q25,
-       quantile_disc(rate, 0.5) AS q50, quantile_disc(rate, 0.75) AS q75
-FROM stored GROUP BY month
-"""
-
 DISTINCT_RATE_PAIRS_SQL = TOPIC_MESSAGES_SQL + "SELECT DISTINCT month, rate FROM stored"
 
 RATE_RULE_VIOLATIONS_SQL = TOPIC_MESSAGES_SQL + """
