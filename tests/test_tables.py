@@ -78,7 +78,7 @@ def test_catalog_files_export_and_ingest_back(spark, scratch):
 def test_sender_time_ingest_drops_payloads_behind_the_watermark(spark, scratch):
     # Made-up payloads, one file per micro-batch.  The third file holds a
     # payload stamped three hours before the first file's, beyond the
-    # one-hour delay; late rows are judged against the watermark of the
+    # one-hour delay; late rows are compared with the watermark of the
     # batch before, so the watermark must have moved one batch earlier.
     schema = "payload_id BIGINT, source_host STRING, received_at TIMESTAMP, sent_at TIMESTAMP, value STRING"
     t = dt.datetime(2026, 3, 2, 12, 0)
