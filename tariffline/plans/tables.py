@@ -209,37 +209,40 @@ def rate_table_write(spark: SparkSession, folder: str) -> DataFrame:
 # Price history
 # --------------------------------------------------------------------------
 
-def load_price_history(payloads: DataFrame, target: str) -> None:
-    """Append every valid record to the history under ``target``, partitioned by arrival date.
+HISTORY_COLUMNS = ("payload_id", "pos", "received_at", "hotel_id", "room_type", "price_text", "price")
 
-    Each arrival date present in ``payloads`` is replaced as a whole (dynamic
-    partition overwrite), so loading the same payloads again leaves the
-    history unchanged.  Invalid records go to ``<target>_rejects``, by date too.
+
+def load_price_history(payloads: DataFrame, target: str) -> str:
+    """Load every record of ``payloads`` under ``target`` in one pass; returns the history folder.
+
+    Valid records go to ``<target>/kind=history``, invalid ones with their
+    reason to ``<target>/kind=rejected``, both partitioned by arrival date.
+    Each (kind, arrival date) present in ``payloads`` is replaced as a whole
+    (dynamic partition overwrite), so loading the same payloads again leaves
+    both unchanged.  Range partitioning by (kind, date, payload) gives each
+    task a contiguous slice: a busy day spreads over many tasks, and a task
+    writes into one or two date folders rather than one file per date.
     """
     base = prices_plan.unique_payloads(payloads.select("payload_id", "received_at", "value"))
-    records = (payload_price_records(base)
-               .withColumn("pos", F.col("pos").cast("int"))
-               .withColumn("arrival_date", F.to_date("received_at")))
-    valid = records.where(F.col("reason").isNull()).select(
-        "payload_id", "pos", "received_at", "hotel_id", "room_type",
-        F.col("price").alias("price_text"), F.col("amount").alias("price"), "arrival_date")
-    rejects = records.where(F.col("reason").isNotNull()).select(
-        "payload_id", "pos", "received_at", "record", "reason", "arrival_date")
-    # Range partitioning by (date, payload) gives each task a contiguous slice:
-    # a busy day spreads over many tasks, and each task writes into one or two
-    # date folders instead of one file per date.
-    for rows, path in ((valid, target), (rejects, target.rstrip("/") + "_rejects")):
-        (rows.repartitionByRange("arrival_date", "payload_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("arrival_date").parquet(path))
+    records = payload_price_records(base)
+    valid = F.col("reason").isNull()
+    rows = records.select(
+        "payload_id", F.col("pos").cast("int").alias("pos"), "received_at",
+        "hotel_id", "room_type", F.col("price").alias("price_text"), F.col("amount").alias("price"),
+        F.when(~valid, F.col("record")).alias("record"), "reason",
+        F.when(valid, F.lit("history")).otherwise(F.lit("rejected")).alias("kind"),
+        F.to_date("received_at").alias("arrival_date"))
+    (rows.repartitionByRange("kind", "arrival_date", "payload_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("kind", "arrival_date").parquet(target))
+    return os.path.join(target, "kind=history")
 
 
 def price_history_load(spark: SparkSession, folder: str) -> DataFrame:
     """Batch-load every valid feed record into an append-only, date-partitioned history."""
     target = new_work_dir(spark, "price-history")
-    payloads = prices_plan.load_payloads(spark, folder)
-    load_price_history(payloads, target)
-    return spark.read.parquet(target).drop("arrival_date")
+    history = load_price_history(prices_plan.load_payloads(spark, folder), target)
+    return spark.read.parquet(history).select(*HISTORY_COLUMNS)
 
 
 # --------------------------------------------------------------------------

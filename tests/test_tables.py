@@ -44,10 +44,13 @@ def test_rate_merge_is_idempotent_and_keeps_stored_months(spark, scratch):
 def test_history_reload_replaces_days(spark, scratch):
     target = os.path.join(scratch, "history")
     payloads = prices.load_payloads(spark, FOLDER)
-    tables.load_price_history(payloads, target)
+    history = tables.load_price_history(payloads, target)
     once = _rows(spark.read.parquet(target))
     tables.load_price_history(payloads, target)
     assert _rows(spark.read.parquet(target)) == once
+    rejected = spark.read.parquet(os.path.join(target, "kind=rejected")).select("payload_id", "pos", "record", "reason")
+    assert _rows(rejected) == _rows(prices.price_record_rejects(spark, FOLDER))
+    assert spark.read.parquet(history).where(F.col("reason").isNotNull()).count() == 0
 
 
 def test_catalog_files_export_and_ingest_back(spark, scratch):
