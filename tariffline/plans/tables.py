@@ -172,13 +172,19 @@ def overlapping_batches(rows: DataFrame, time_col: str) -> list[DataFrame]:
 
 
 def write_price_batches(table: KeyedTable, batches: list[DataFrame]) -> None:
-    """Write parsed price records batch by batch: valid ones upserted, the rest rejected."""
+    """Write parsed price records batch by batch: valid ones upserted, the rest rejected.
+
+    Each batch is parsed once and kept until both of its writes are done.
+    """
     for batch_id, records in enumerate(batches):
-        classified = records
-        table.write_batch(classified.where(F.col("reason").isNull())
-                          .select(*ROOM_KEY, *RECORD_ORDER, F.col("amount").alias("price")), batch_id)
-        table.write_rejects(classified.where(F.col("reason").isNotNull())
-                            .select("payload_id", "pos", "record", "reason"), batch_id)
+        batch = records.persist()
+        try:
+            table.write_batch(batch.where(F.col("reason").isNull())
+                              .select(*ROOM_KEY, *RECORD_ORDER, F.col("amount").alias("price")), batch_id)
+            table.write_rejects(batch.where(F.col("reason").isNotNull())
+                                .select("payload_id", "pos", "record", "reason"), batch_id)
+        finally:
+            batch.unpersist()
 
 
 def price_table_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,10 +197,17 @@ def price_table_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_rate_batches(table: KeyedTable, batches: list[DataFrame]) -> None:
-    """Write decoded rate rows batch by batch: rows with a rate upserted, the rest rejected."""
+    """Write decoded rate rows batch by batch: rows with a rate upserted, the rest rejected.
+
+    Each batch is decoded once and kept until both of its writes are done.
+    """
     for batch_id, rows in enumerate(batches):
-        table.write_batch(rows.where(F.col("rate").isNotNull()), batch_id)
-        table.write_rejects(rows.where(F.col("rate").isNull()), batch_id)
+        batch = rows.persist()
+        try:
+            table.write_batch(batch.where(F.col("rate").isNotNull()), batch_id)
+            table.write_rejects(batch.where(F.col("rate").isNull()), batch_id)
+        finally:
+            batch.unpersist()
 
 
 def rate_table_write(spark: SparkSession, folder: str) -> DataFrame:
