@@ -87,24 +87,25 @@ def season_stay_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_stays(stays: DataFrame, payloads: DataFrame, bucket: str = "day",
-                records_path: str | None = None) -> DataFrame:
+                records_path: str | None = None, known_rooms: bool = False) -> DataFrame:
     """Stays with the room's latest valid feed price received at or before booking.
 
-    Adds ``price`` (NULL when no such record) and ``known_room`` (the exact room
-    has at least one valid record at all).  The narrow valid records feed
-    three branches; with ``records_path`` they are written there once and read
-    back instead of parsing the feed three times.
+    Adds ``price`` (NULL when no such record) and, with ``known_rooms``,
+    ``known_room`` (the exact room has at least one valid record at all).  The
+    narrow valid records feed several branches; with ``records_path`` they are
+    written there once and read back instead of parsing the feed again.
     """
     records = prices_plan.storable_records(payloads, distinct=False).select(
         "hotel_id", "room_type", *RECORD_ORDER, "amount")
     if records_path:
         records = materialize(records, records_path)
     priced = asof_lookup(stays, records, ["hotel_id", "room_type"], "booked_at",
-                         list(RECORD_ORDER), ["amount"], bucket=bucket)
+                         list(RECORD_ORDER), ["amount"], bucket=bucket).withColumnRenamed("amount", "price")
+    if not known_rooms:
+        return priced
     known = records.select("hotel_id", "room_type").distinct().withColumn("known_room", F.lit(True))
     return (priced.join(known, ["hotel_id", "room_type"], "left")
-            .withColumn("known_room", F.coalesce("known_room", F.lit(False)))
-            .withColumnRenamed("amount", "price"))
+            .withColumn("known_room", F.coalesce("known_room", F.lit(False))))
 
 
 def stay_quotes_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +126,7 @@ def unpriced_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Stays that cannot be quoted because no feed price for their room existed at booking."""
     stays = load_stays(spark, folder, "stay_id", "hotel_id", "room_type", "booked_at")
     quoted = quote_stays(stays, prices_plan.load_payloads(spark, folder),
-                         records_path=new_work_dir(spark, "valid-records"))
+                         records_path=new_work_dir(spark, "valid-records"), known_rooms=True)
     reason = (F.when(F.col("room_type").isNull(), F.lit("no_room"))
               .when(~F.col("known_room"), F.lit("unknown_room"))
               .otherwise(F.lit("not_yet_priced")))
