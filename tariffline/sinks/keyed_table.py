@@ -5,8 +5,8 @@ to its own ``batch=<id>`` folder, already reduced to one row per key, and a
 retried batch overwrites only its own folder, so replaying a batch changes
 nothing.  Reads reduce all batches to the latest row per key by the table's
 explicit order columns; the result therefore does not depend on batch sizes,
-batch order or repeats.  Read cost grows with the number of batches; a
-table format with a native MERGE is the place for long-lived tables.
+batch order or repeats.  ``fold`` commits the table so far, and reads start
+from the newest fold, so read cost does not grow with the stream's length.
 
 ``SnapshotTable`` holds a whole table per version.  A new version is written to
 its own folder and then committed by appending one row to a commit log;
@@ -52,9 +52,29 @@ class KeyedTable:
         """Write the rows that cannot be stored for batch ``batch_id`` (replacing a retry)."""
         rows.write.mode("overwrite").parquet(self._batch_dir(self.rejects_path, batch_id))
 
+    @property
+    def _folds(self) -> "SnapshotTable":
+        return SnapshotTable(self.path.rstrip("/") + "_folds")
+
+    def fold(self, spark: SparkSession, upto: int) -> None:
+        """Commit the current table as a fold of every batch up to ``upto``.
+
+        Reads then start from the newest fold and only scan later batch
+        folders (partition pruning on ``batch``), so their cost stays bounded
+        however long the stream runs.  Nothing is deleted.
+        """
+        self._folds.publish(spark, self.read(spark).withColumn("_upto", F.lit(int(upto))))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: one row per key, the latest by ``order_by``."""
-        rows = spark.read.parquet(self.path).drop("batch")
+        rows = spark.read.parquet(self.path)
+        if self._folds.committed_version(spark) is not None:
+            fold = self._folds.read(spark)
+            upto = fold.agg(F.max("_upto")).first()[0]
+            later = rows.where(F.col("batch") > F.lit(upto)).drop("batch")
+            rows = later.unionByName(fold.drop("_upto").select(*later.columns))
+        else:
+            rows = rows.drop("batch")
         return latest_by_key(rows, self.keys, self.order_by, self.values)
 
     def read_rejects(self, spark: SparkSession, unique_by: Sequence[str] | None = None) -> DataFrame:

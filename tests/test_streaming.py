@@ -141,3 +141,15 @@ def test_closed_sessions_are_exact_sessions(spark, scratch):
     exact = set(_rows(jobs.feed_connection_sessions(spark, FOLDER)))
     closed = set(_rows(spark.read.parquet(sink)))
     assert closed and closed <= exact
+
+
+def test_folded_price_table_reads_the_same(spark, scratch):
+    feed_dir = _split(spark, "feed_payloads", os.path.join(scratch, "feed"), parts=6)
+    table = price_table(os.path.join(scratch, "table"))
+    feed = read_price_feed(spark, "table", feed_dir, max_files_per_trigger=1)
+    jobs.ingest_prices(feed, table, os.path.join(scratch, "cp"), jobs.TO_END, fold_every=2).awaitTermination()
+    assert os.path.exists(os.path.join(scratch, "table_folds", "_commits"))
+    want = _rows(prices.current_room_prices(spark, FOLDER))
+    got = _rows(table.read(spark).select("hotel_id", "room_type", "price",
+                                          F.col("received_at").alias("updated_at")))
+    assert got == want
