@@ -146,6 +146,25 @@ def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return price_changes(load_payloads(spark, folder))
 
 
+def price_volatility(changes: DataFrame) -> DataFrame:
+    """Per hotel room: price changes, lowest and highest price, and the largest single swing.
+
+    Works on the change log, whose rows are every price level a room went
+    through, so it is much smaller than the records it summarises.
+    """
+    swing = F.abs(F.col("new_price") - F.col("old_price"))
+    return changes.groupBy("hotel_id", "room_type").agg(
+        F.count("old_price").alias("changes"),
+        F.min("new_price").alias("min_price"),
+        F.max("new_price").alias("max_price"),
+        F.max(swing).cast("decimal(12,2)").alias("largest_swing"))
+
+
+def room_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how far each room's price moved over the feed period."""
+    return price_volatility(price_change_history(spark, folder))
+
+
 # Default age of ``stale_room_prices``: a room not re-sent for a week.
 DEFAULT_STALE_AFTER_DAYS = 7
 
@@ -544,3 +563,8 @@ SELECT hotel_id, room_type, price, updated_at,
 FROM current_prices
 WHERE updated_at < (SELECT max(received_at) FROM feed_payloads) - INTERVAL 7 DAY
 """
+
+ROOM_PRICE_VOLATILITY_SQL = "SELECT hotel_id, room_type, count(old_price) AS changes, " \
+    "min(new_price) AS min_price, max(new_price) AS max_price, " \
+    "CAST(max(abs(new_price - old_price)) AS DECIMAL(12,2)) AS largest_swing FROM (" + \
+    PRICE_CHANGE_HISTORY_SQL + ") GROUP BY ALL"
