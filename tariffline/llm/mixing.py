@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffline.llm.batches import kept
+
 # Targets follow the tokens that each category has, raised to this power: below 1,
 # small categories gain.
 TEMPERING = {"source": 0.9, "lang": 0.9, "topic": 0.95}
@@ -23,20 +25,13 @@ OTHER = "\N{HORIZONTAL ELLIPSIS}other"
 ROUNDS = 200
 SEED = 11
 
-TOPICS = {
-    "licensing": r"(?i)licen[sc]ed? under|all rights reserved|copyright",
-    "contacts": r"[\w.+-]+@[\w-]+\.\w|\+\d[\d ()-]{8}",
-    "tables": r" \| \S+ \| ",
-    "code": r"[{};]\s*\n|</\w+>|\w\(\w*\)",
-}
-
-
 def topic_of(text: Column) -> Column:
-    """The first topic whose pattern a text holds, or ``prose``."""
-    found = F.lit(None)
-    for topic, pattern in reversed(TOPICS.items()):
-        found = F.when(text.rlike(pattern), topic).otherwise(found)
-    return F.coalesce(found, F.lit("prose"))
+    """What a text is mostly about as far as its marks tell: ``licensing``,
+    ``contacts``, ``tables`` or else ``prose``; the first that applies."""
+    return (F.when(text.contains("icensed under") | text.contains("ights reserved"), "licensing")
+            .when((text.contains("@") & text.rlike(r"@[\w-]+\.\w")) | text.rlike(r"\+\d[\d ()-]{8}"), "contacts")
+            .when(text.contains(" | "), "tables")
+            .otherwise("prose"))
 
 
 def token_estimate(text: Column) -> Column:
@@ -88,8 +83,8 @@ def target_mixture(documents: DataFrame, dimensions: Mapping[str, Column], token
     more than ``MOST_CATEGORIES`` and one for all smaller ones.
     """
     names = list(dimensions)
-    cells = documents.select(*(_category(dimensions[n]).alias(n) for n in names), tokens.alias("tokens")).groupBy(
-        *names).agg(F.sum("tokens").alias("tokens"))
+    cells = kept(documents.select(*(_category(dimensions[n]).alias(n) for n in names), tokens.alias("tokens"))
+                 .groupBy(*names).agg(F.sum("tokens").alias("tokens")))
     known = {n: [r[0] for r in cells.groupBy(n).agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), n)
                  .limit(MOST_CATEGORIES).collect()] for n in names}
     rows = cells.select(*(F.when(F.col(n).isin(known[n]), F.col(n)).otherwise(OTHER).alias(n) for n in names),

@@ -54,7 +54,7 @@ class TextEncoder:
         self.type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         words = _Encoded(lambda word: np.array(
             [t.id for t in self._tokenizer.model.tokenize(_as_symbols(word))], self.type).tobytes())
-        self._text = lambda text: b"".join(map(words.__getitem__, _WORDS.findall(text)))
+        self._text = lambda text: b"".join(map(words.__getitem__, _words(text)))
         self._after_space = _Encoded(lambda piece: self._text(" " + piece))
 
     def encode(self, text: str) -> bytes:
@@ -90,9 +90,21 @@ _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 # the others those from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _SYMBOLS = dict(zip((b for b in range(256) if b not in _VISIBLE), range(0x100, 0x200)))
+_SYMBOLS_SPACE = chr(_SYMBOLS[0x20])
+
+
+def _words(text: str) -> list[str]:
+    """The words of a text; most often it is one, or one and a mark after it."""
+    if text[1:].isalpha() and text[0] == " ":
+        return [text]
+    if text[1:-1].isalpha() and text[0] == " " and text[-1] in ".,":
+        return [text[:-1], text[-1]]
+    return _WORDS.findall(text)
 
 
 def _as_symbols(word: str) -> str:
+    if word.isascii() and word.isprintable():
+        return word.replace(" ", _SYMBOLS_SPACE)
     return word.encode("utf-8", "replace").decode("latin-1").translate(_SYMBOLS)
 
 
