@@ -29,7 +29,9 @@ LENGTH = 100
 _TRIGGER = 21                       # bytes hashed for a trigger
 _CHOICES = LENGTH - _TRIGGER + 1    # places for it in a string
 # Text whose records meet in one task.
-BUCKET_BYTES = 1 << 30
+BUCKET_BYTES = 1 << 28
+# Documents whose own repeats a task settles at once.
+DOCUMENTS_AT_ONCE = 1500
 
 _RECORD = np.dtype([("trigger", "<u8"), ("phrase", "<u8"), ("doc_id", "<i8"), ("at", "<i8"), ("count", "<u2")])
 # A phrase of this value stands for several phrases with one trigger.
@@ -116,6 +118,12 @@ def _blocks(doc_ids: Iterable[int], texts: Iterable[str | None]) -> Iterator[tup
         yield [p[0] for p in parts[first:last]], _Block([p[1:] for p in parts[first:last]])
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), DOCUMENTS_AT_ONCE):
+            yield batch.slice(at, DOCUMENTS_AT_ONCE)
+
+
 def _as_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
@@ -229,12 +237,12 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
     buckets = max(size // BUCKET_BYTES + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = batch.to_pydict()
             yield from _messages([block.phrases() for _, block in _blocks(rows["doc_id"], rows["text"])], buckets)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows, spans = batch.select(["doc_id", "text"]).to_pydict(), _spans(batch.column("spans"))
             yield from _messages([block.suffixes([spans[row] for row in owners])
                                   for owners, block in _blocks(rows["doc_id"], rows["text"])], buckets)
