@@ -86,7 +86,8 @@ class _Block:
         real = ends > begins
         begins, ends, owner = begins[real], ends[real], owner[real]
         found = np.zeros(len(begins), _RECORD)
-        found["trigger"] = self.triggers[chosen[begins]]
+        # Least hashes are small; this spreads them evenly over the buckets.
+        found["trigger"] = self.triggers[chosen[begins]] * np.uint64(0x9E3779B97F4A7C15)
         both = (self.strings[begins] ^ (self.strings[begins] >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
         found["phrase"] = (both + self.strings[ends - 1] * np.uint64(3) + (ends - begins).astype(np.uint64)) | np.uint64(1)
         found["doc_id"], found["at"] = self.doc_ids[owner], begins - self.starts[owner] + self.offsets[owner]
