@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tariffline.llm.batches import BUFFER_BYTES, groups, kept
 
 LENGTH = 100
-_TRIGGER = 21                       # bytes hashed for a trigger
+_TRIGGER = 37                       # bytes hashed for a trigger
 _CHOICES = LENGTH - _TRIGGER + 1    # places for it in a string
 # Text whose records meet in one task.
 BUCKET_BYTES = 1 << 28
@@ -48,14 +48,13 @@ def _doubled(hashes: np.ndarray, size: int) -> np.ndarray:
 def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the trigger-sized and of the ``LENGTH``-sized string at each place."""
     found, size = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9), 1
-    while size < 16:
+    while size < 32:
         found, size = _doubled(found, size), size * 2
     triggers = _doubled(found, _TRIGGER - size)
     triggers ^= triggers >> np.uint64(29)
     triggers *= np.uint64(0x94D049BB133111EB)
     triggers ^= triggers >> np.uint64(32)
-    found = _doubled(_doubled(found, 16), 32)
-    return triggers, _doubled(found, LENGTH - 64)
+    return triggers, _doubled(_doubled(found, size), LENGTH - 64)
 
 
 class _Block:
