@@ -48,11 +48,14 @@ def decode_rate_message(value: Column | str) -> Column:
     """Struct ``<month INT, rate DOUBLE>`` of a JSON rate message (bytes or text).
 
     A field is NULL when missing, null or of another JSON type; anything that
-    is not a JSON object gives NULL for both.  Non-numeric rate tokens such as
+    is not exactly one JSON object gives NULL for both: the text is read as the
+    only element of an array, so that text after the object is not ignored.  Non-numeric rate tokens such as
     ``"NaN"`` are not JSON numbers and decode to NULL.
     """
     text = _col(value).cast("string")
-    decoded = F.from_json(text, RATE_MESSAGE_SCHEMA, {"allowNonNumericNumbers": "false"})
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{RATE_MESSAGE_SCHEMA}>>",
+                        {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+    decoded = F.when(F.size(found) == 1, found[0])
     rate = decoded.getField("rate")
     return F.struct(
         decoded.getField("month").alias("month"),

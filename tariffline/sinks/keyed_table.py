@@ -63,16 +63,14 @@ class KeyedTable:
         folders (partition pruning on ``batch``), so their cost stays bounded
         however long the stream runs.  Nothing is deleted.
         """
-        self._folds.publish(spark, self.read(spark).withColumn("_upto", F.lit(int(upto))))
+        self._folds.publish(spark, self.read(spark), upto)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: one row per key, the latest by ``order_by``."""
         rows = spark.read.parquet(self.path)
         if self._folds.committed_version(spark) is not None:
-            fold = self._folds.read(spark)
-            upto = fold.agg(F.max("_upto")).first()[0]
-            later = rows.where(F.col("batch") > F.lit(upto)).drop("batch")
-            rows = later.unionByName(fold.drop("_upto").select(*later.columns))
+            later = rows.where(F.col("batch") > F.lit(self._folds.committed_upto(spark))).drop("batch")
+            rows = later.unionByName(self._folds.read(spark).select(*later.columns))
         else:
             rows = rows.drop("batch")
         return latest_by_key(rows, self.keys, self.order_by, self.values)
@@ -103,12 +101,20 @@ class SnapshotTable:
             return None
         return None if row is None else row[0]
 
-    def publish(self, spark: SparkSession, table: DataFrame) -> int:
-        """Write ``table`` as the next version, then commit it; returns the version."""
+    def committed_upto(self, spark: SparkSession) -> int | None:
+        """The ``upto`` that the latest version was published with."""
+        return spark.read.parquet(self._log).agg(F.max_by("upto", "version")).first()[0]
+
+    def publish(self, spark: SparkSession, table: DataFrame, upto: int | None = None) -> int:
+        """Write ``table`` as the next version, then commit it; returns the version.
+
+        ``upto`` is kept in the commit log: the last batch that the version includes,
+        also when the version has no rows.
+        """
         current = self.committed_version(spark)
         version = 0 if current is None else current + 1
         table.write.mode("overwrite").parquet(os.path.join(self.path, f"v={version}"))
-        (spark.createDataFrame([(version,)], "version INT")
+        (spark.createDataFrame([(version, upto)], "version INT, upto BIGINT")
          .coalesce(1).write.mode("append").parquet(self._log))
         return version
 

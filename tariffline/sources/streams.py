@@ -8,7 +8,6 @@ resumes where it stopped, and ``max_files_per_trigger`` sets the batch size.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +22,13 @@ TOPIC_SCHEMA = ("key BINARY, value BINARY, topic STRING, `partition` INT, `offse
 
 
 def _file_source_path(path: str) -> str:
-    """A file stream reads a folder; a single stored file is read through a glob."""
-    return path if os.path.isdir(path) or any(ch in path for ch in "*?[{") else path + "*"
+    """A pattern that matches exactly one stored table, file or folder, on any store.
+
+    A file stream takes a plain path for a folder; as a pattern it may name either,
+    and unlike a prefix it leaves neighbours with longer names alone.
+    """
+    path = path.rstrip("/")
+    return path if any(ch in path for ch in "*?[{") else f"{path[:-1]}[{path[-1]}]"
 
 
 def read_price_feed(spark: SparkSession, fmt: str = "table", path: str | None = None,
