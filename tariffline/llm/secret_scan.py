@@ -89,13 +89,16 @@ def listed(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _of_kinds(spans: str, *kinds: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many secrets of each base kind, a digest of their
     spans, and all spans found."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
-    count = {f"n_{kind}": F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long")
-             for kind in BASE_KINDS}
+    base = _of_kinds("found", *BASE_KINDS)
+    count = {f"n_{kind}": F.size(_of_kinds("found", kind)).cast("long") for kind in BASE_KINDS}
     return (documents.select("doc_id", find_secrets(F.col("text")).alias("found"))
             .select("doc_id", *(c.alias(name) for name, c in count.items()),
                     F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")))
