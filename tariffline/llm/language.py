@@ -131,7 +131,8 @@ def train_languages(documents: DataFrame,
         F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id")))
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    chosen = known.join(sizes, "lang").where(draw * F.col("n") < per_language)
+    # One row a language: sent to every task, so that no language's texts meet in one.
+    chosen = known.join(F.broadcast(sizes), "lang").where(draw * F.col("n") < per_language)
 
     def count(batches):
         for batch in batches:
