@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_bucket"
@@ -59,6 +59,25 @@ def value_changes(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
             .drop(_BUCKET, "_prev", "_row", "_is_last"))
 
 
+def behind_high_mark(df: DataFrame, order_by: Sequence[str], event_time: str, delay: str,
+                     high_before: Column | None = None, bucket: str = "minute") -> DataFrame:
+    """Rows whose ``event_time`` is more than ``delay`` before the highest one of the rows before them.
+
+    Rows are taken in ``order_by`` order, whose first column is the time that buckets
+    them; those without it are never behind.  ``high_before`` is the highest event time
+    of earlier data.  Only one summary row for each bucket is ever ordered as a whole.
+    """
+    rows = _bucketed(df.where(F.col(order_by[0]).isNotNull()), order_by[0], bucket)
+    so_far = Window.partitionBy(_BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (rows.groupBy(_BUCKET).agg(F.max(event_time).alias("_high"))
+             .select(_BUCKET, F.max("_high").over(earlier).alias("_carry")))
+    start = F.lit(None).cast("timestamp") if high_before is None else high_before
+    return (rows.withColumn("_so_far", F.max(event_time).over(so_far)).join(carry, _BUCKET)
+            .where(F.col(event_time) < F.greatest("_so_far", "_carry", start) - F.expr(f"INTERVAL {delay}"))
+            .select(*df.columns))
+
+
 def asof_lookup(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str,
                 right_order: Sequence[str], values: Sequence[str],
                 bucket: str = "day") -> DataFrame:

@@ -73,8 +73,10 @@ def price_record_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_rejects(payloads: DataFrame) -> DataFrame:
     """Records that cannot be stored, with the first reason that applies."""
-    return (rejected_records(unique_payloads(payloads.select("payload_id", "value")))
-            .select("payload_id", F.col("pos").cast("int").alias("pos"), "record", "reason"))
+    rejects = rejected_records(spread(payloads.select("payload_id", "value")))
+    # Copies of a payload repeat its rejects, which are far fewer than the texts.
+    return one_per_key(rejects.select("payload_id", F.col("pos").cast("int").alias("pos"), "record", "reason"),
+                       ["payload_id", "pos"])
 
 
 def price_record_rejects(spark: SparkSession, folder: str) -> DataFrame:

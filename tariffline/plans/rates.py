@@ -66,12 +66,12 @@ def rate_month_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Messages the rate job does not store: ``no_month``, else ``no_rate``."""
-    decoded = decode_messages(one_per_key(messages.select("partition", "offset", "value"),
-                                          ["partition", "offset"]))
+    decoded = decode_messages(messages.select("partition", "offset", "value"))
     reason = (F.when(F.col("month").isNull(), F.lit("no_month"))
               .when(F.col("rate").isNull(), F.lit("no_rate")))
-    return (decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("partition", "offset", "value", "reason"))
+    rejects = (decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
+               .select("partition", "offset", "value", "reason"))
+    return one_per_key(rejects, ["partition", "offset"])
 
 
 def rate_message_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,12 @@ folder), and every job returns what it wrote, read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffline.operators.keyed import latest_by_key
+from tariffline.operators.keyed import latest_by_key, one_per_key
 from tariffline.operators.records import RECORD_ORDER, payload_price_records
 from tariffline.plans import prices as prices_plan
 from tariffline.plans import rates as rates_plan
@@ -159,24 +160,28 @@ def rate_table_changes(spark: SparkSession, folder: str) -> DataFrame:
 # Batched writes into the keyed tables
 # --------------------------------------------------------------------------
 
-def overlapping_batches(rows: DataFrame, time_col: str) -> list[DataFrame]:
-    """Three write batches covering ``rows``: before the midpoint of ``time_col``, from a
-    day before the midpoint on (overlapping the first), and the first again (a retry)."""
+Batches = Iterable[tuple[int, DataFrame]]
+
+
+def overlapping_batches(rows: DataFrame, time_col: str) -> list[tuple[int, DataFrame]]:
+    """Three writes covering ``rows``, each with its batch id: before the midpoint of
+    ``time_col``, from a day before the midpoint on (overlapping the first), and the
+    first again, a retry under the same id."""
     bounds = rows.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return [rows]
+        return [(0, rows)]
     mid = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
     first = rows.where(F.col(time_col) < F.lit(mid))
     second = rows.where(F.col(time_col) >= F.lit(mid) - F.expr("INTERVAL 1 DAY"))
-    return [first, second, first]
+    return [(0, first), (1, second), (0, first)]
 
 
-def write_price_batches(table: KeyedTable, batches: list[DataFrame]) -> None:
+def write_price_batches(table: KeyedTable, batches: Batches) -> None:
     """Write parsed price records batch by batch: valid ones upserted, the rest rejected.
 
     Each batch is parsed once and kept until both of its writes are done.
     """
-    for batch_id, records in enumerate(batches):
+    for batch_id, records in batches:
         batch = records.persist()
         try:
             table.write_batch(batch.where(F.col("reason").isNull())
@@ -189,19 +194,19 @@ def write_price_batches(table: KeyedTable, batches: list[DataFrame]) -> None:
 
 def price_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write parsed price rows in overlapping, repeated batches into the keyed price table."""
-    payloads = spread(prices_plan.load_payloads(spark, folder))
-    records = payload_price_records(payloads).withColumn("pos", F.col("pos").cast("int"))
     table = price_table(new_work_dir(spark, "price-keyed"))
-    write_price_batches(table, overlapping_batches(records, "received_at"))
+    write_price_batches(table, (
+        (batch_id, payload_price_records(spread(payloads)).withColumn("pos", F.col("pos").cast("int")))
+        for batch_id, payloads in overlapping_batches(prices_plan.load_payloads(spark, folder), "received_at")))
     return table.read(spark).select(*ROOM_KEY, "price")
 
 
-def write_rate_batches(table: KeyedTable, batches: list[DataFrame]) -> None:
+def write_rate_batches(table: KeyedTable, batches: Batches) -> None:
     """Write decoded rate rows batch by batch: rows with a rate upserted, the rest rejected.
 
     Each batch is decoded once and kept until both of its writes are done.
     """
-    for batch_id, rows in enumerate(batches):
+    for batch_id, rows in batches:
         batch = rows.persist()
         try:
             table.write_batch(batch.where(F.col("rate").isNotNull()), batch_id)
@@ -225,37 +230,48 @@ def rate_table_write(spark: SparkSession, folder: str) -> DataFrame:
 HISTORY_COLUMNS = ("payload_id", "pos", "received_at", "hotel_id", "room_type", "price_text", "price")
 
 
-def load_price_history(payloads: DataFrame, target: str) -> str:
-    """Load every record of ``payloads`` under ``target`` in one pass; returns the history folder.
+def load_price_history(payloads: DataFrame, target: str) -> None:
+    """Load every record of ``payloads`` into the table at ``target`` in one pass.
 
-    Valid records go to ``<target>/kind=history``, invalid ones with their
-    reason to ``<target>/kind=rejected``, both partitioned by arrival date.
-    Each (kind, arrival date) present in ``payloads`` is replaced as a whole
-    (dynamic partition overwrite), so loading the same payloads again leaves
-    both unchanged.  Range partitioning by (kind, date, payload) gives each
-    task a contiguous slice: a busy day spreads over many tasks, and a task
-    writes into one or two date folders rather than one file per date.
+    The table is partitioned by arrival date.  Its ``kind`` is ``history`` for valid
+    records, ``rejected`` for invalid ones, which keep their text and reason, and
+    ``day`` for one row that marks each loaded day.  Every arrival date present in
+    ``payloads`` is replaced as a whole, also when it has no valid record left, so
+    loading a day again leaves only what came last.
+
+    Payloads are spread by ranges of date and id before they are parsed: a busy day
+    takes many tasks, a task writes into few date folders, and copies of a payload
+    meet in one task without another shuffle.
     """
-    base = prices_plan.unique_payloads(payloads.select("payload_id", "received_at", "value"))
-    records = payload_price_records(base)
+    dated = payloads.select("payload_id", "received_at", "value", F.to_date("received_at").alias("arrival_date"))
+    unique = one_per_key(dated.repartitionByRange("arrival_date", "payload_id"), ["arrival_date", "payload_id"])
     valid = F.col("reason").isNull()
-    rows = records.select(
+    rows = payload_price_records(unique).select(
         "payload_id", F.col("pos").cast("int").alias("pos"), "received_at",
         "hotel_id", "room_type", F.col("price").alias("price_text"), F.col("amount").alias("price"),
         F.when(~valid, F.col("record")).alias("record"), "reason",
-        F.when(valid, F.lit("history")).otherwise(F.lit("rejected")).alias("kind"),
-        F.to_date("received_at").alias("arrival_date"))
-    (rows.repartitionByRange("kind", "arrival_date", "payload_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kind", "arrival_date").parquet(target))
-    return os.path.join(target, "kind=history")
+        F.when(valid, F.lit("history")).otherwise(F.lit("rejected")).alias("kind"), "arrival_date")
+    days = dated.select("arrival_date", F.lit("day").alias("kind")).distinct()
+    (rows.unionByName(days, allowMissingColumns=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date").parquet(target))
+
+
+def read_price_history(spark: SparkSession, target: str) -> DataFrame:
+    """The valid records of the history at ``target``."""
+    return spark.read.parquet(target).where(F.col("kind") == "history").select(*HISTORY_COLUMNS)
+
+
+def read_history_rejects(spark: SparkSession, target: str) -> DataFrame:
+    """The records that the history at ``target`` could not take, with the reason."""
+    return (spark.read.parquet(target).where(F.col("kind") == "rejected")
+            .select("payload_id", "pos", "record", "reason"))
 
 
 def price_history_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch-load every valid feed record into an append-only, date-partitioned history."""
+    """Batch-load every valid feed record into a date-partitioned history."""
     target = new_work_dir(spark, "price-history")
-    history = load_price_history(prices_plan.load_payloads(spark, folder), target)
-    return spark.read.parquet(history).select(*HISTORY_COLUMNS)
+    load_price_history(prices_plan.load_payloads(spark, folder), target)
+    return read_price_history(spark, target)
 
 
 # --------------------------------------------------------------------------

@@ -46,14 +46,13 @@ def build_session(master: str | None = None, app_name: str = "tariffline",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and the session is
+    A folder set with ``setCheckpointDir`` comes first, then ``spark.checkpoint.dir``,
+    which Spark itself starts with.  When neither is set and the session is
     local, a new folder is made and set on the session; on a cluster an unset
     folder is an error, since a machine-local folder is not visible to
     executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master

@@ -44,13 +44,66 @@ def test_rate_merge_is_idempotent_and_keeps_stored_months(spark, scratch):
 def test_history_reload_replaces_days(spark, scratch):
     target = os.path.join(scratch, "history")
     payloads = prices.load_payloads(spark, FOLDER)
-    history = tables.load_price_history(payloads, target)
-    once = _rows(spark.read.parquet(target))
     tables.load_price_history(payloads, target)
-    assert _rows(spark.read.parquet(target)) == once
-    rejected = spark.read.parquet(os.path.join(target, "kind=rejected")).select("payload_id", "pos", "record", "reason")
-    assert _rows(rejected) == _rows(prices.price_record_rejects(spark, FOLDER))
-    assert spark.read.parquet(history).where(F.col("reason").isNotNull()).count() == 0
+    once = spark.read.parquet(target)
+    once = spark.createDataFrame(once.collect(), once.schema)
+    tables.load_price_history(payloads, target)
+    again = spark.read.parquet(target)
+    assert again.exceptAll(once).count() == once.exceptAll(again).count() == 0
+    assert _rows(tables.read_history_rejects(spark, target)) == _rows(prices.price_record_rejects(spark, FOLDER))
+    assert again.where("kind = 'history' AND reason IS NOT NULL").count() == 0
+
+
+def test_reloaded_day_holds_only_its_new_rows(spark, scratch):
+    # Made-up payloads: the first day comes again without a valid record, the second not at all.
+    schema, day = "payload_id bigint, received_at timestamp, value string", dt.datetime(2026, 3, 2, 9)
+    first = [(1, day, "h1,twin,80;h1,suite,free;"), (1, day, "h1,twin,80;h1,suite,free;"),
+             (2, day + dt.timedelta(days=1), "h1,twin,90;")]
+    tables.load_price_history(spark.createDataFrame(first, schema), scratch + "/history")
+    assert [r["pos"] for r in tables.read_history_rejects(spark, scratch + "/history").collect()] == [1]
+    for text, rejects in (("h1,twin,none;", ["h1,twin,none"]), (None, [])):
+        tables.load_price_history(spark.createDataFrame([(3, day, text)], schema), scratch + "/history")
+        assert [r["payload_id"] for r in tables.read_price_history(spark, scratch + "/history").collect()] == [2]
+        assert [r["record"] for r in tables.read_history_rejects(spark, scratch + "/history").collect()] == rejects
+
+
+def test_retried_batch_replaces_its_own_rejects(spark, scratch):
+    # Made-up payloads on two days, with one reject each.
+    from tariffline.operators.records import payload_price_records
+    rows = [(i, dt.datetime(2026, 3, 2 + 8 * i), "h1,twin,80;h1,suite,free;") for i in range(2)]
+    payloads = spark.createDataFrame(rows, "payload_id bigint, received_at timestamp, value string")
+    table = price_table(os.path.join(scratch, "prices"))
+    tables.write_price_batches(table, [(i, payload_price_records(p))
+                                       for i, p in tables.overlapping_batches(payloads, "received_at")])
+    assert sorted(r["payload_id"] for r in table.read_rejects(spark).collect()) == [0, 1]
+
+
+def test_late_payloads_are_dropped_within_one_file(spark, scratch):
+    # Made-up payloads: the second is stamped exactly one delay behind the first, the third more.
+    from tariffline.sources.streams import FEED_SCHEMA
+    t, hour = dt.datetime(2026, 3, 2, 12), dt.timedelta(hours=1)
+    rows = [(1, "s", t, t, "h1,a,1;"), (2, "s", t + hour, t - hour, "h1,b,2;"),
+            (3, "s", t + hour, t - hour - dt.timedelta(microseconds=1), "h1,c,3;"),
+            (4, "s", t + hour, None, "h1,d,4;"), (5, "s", t - hour, t - 9 * hour, "h1,e,5;")]
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed_payloads.parquet")
+    assert sorted(r["room_type"] for r in jobs.late_drop_price_ingest(spark, scratch).collect()) == ["a", "b", "e"]
+
+
+def test_catalogs_are_compared_by_their_own_hotels(spark):
+    # Made-up rows: h2 has no catalog, but the catalog of h1 lists one of its rooms.
+    catalog = spark.createDataFrame([("h1", 1, "h1", "twin", "80"), ("h1", 2, "h2", "twin", "70")],
+                                    "hotel string, row_no int, hotel_id string, room_type string, base_price string")
+    paid = spark.createDataFrame([("h1", "twin", 81), ("h2", "twin", 70)], "hotel_id string, room_type string, price int")
+    found = catalogs.catalog_feed_differences(catalog, spark.createDataFrame([("h1",)], "hotel string"), paid)
+    assert [(r["hotel_id"], r["status"]) for r in found.collect()] == [("h1", "price_differs")]
+
+
+def test_catalog_file_uris_name_their_hotel(spark):
+    from tariffline.functions.catalog import catalog_path_hotel, catalog_path_version
+    paths = ["catalogs/h1/v02.csv", "file:///data/catalogs/h1/v10.csv", "old-catalogs/h1/v1.csv", None]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "i int, path string").orderBy("i")
+    found = rows.select(catalog_path_hotel("path"), catalog_path_version("path").cast("int")).collect()
+    assert [tuple(r) for r in found] == [("h1", 2), ("h1", 10), (None, None), (None, None)]
 
 
 def test_catalog_files_export_and_ingest_back(spark, scratch):
@@ -116,7 +169,7 @@ def test_keyed_updates_walkthrough(spark, scratch):
     batches = [payload_price_records(spark.createDataFrame(
         rows, "payload_id bigint, received_at timestamp, value string")).withColumn("pos", F.col("pos").cast("int"))
         for _, rows in payload_rows]
-    tables.write_price_batches(prices_table, batches)
+    tables.write_price_batches(prices_table, enumerate(batches))
     want = [("h1", "suite", "200.00"), ("h1", "twin", "90.00"), ("h2", "twin", "70.00")]
 
     def current():
@@ -124,7 +177,7 @@ def test_keyed_updates_walkthrough(spark, scratch):
 
     assert current() == want
     assert prices_table.read_rejects(spark).count() == 1
-    tables.write_price_batches(prices_table, batches[:2])  # replaying batches 0 and 1
+    tables.write_price_batches(prices_table, enumerate(batches[:2]))  # replaying batches 0 and 1
     assert current() == want
 
     rate_rows = [[(0, 0, t0, 6, 1.5), (0, 1, t0, 1, 1.1)],
@@ -132,6 +185,6 @@ def test_keyed_updates_walkthrough(spark, scratch):
                  [(0, 4, t0, 1, None)]]
     rates_table = tables.rate_table(os.path.join(scratch, "rates"))
     schema = "partition int, offset bigint, timestamp timestamp, month int, rate double"
-    tables.write_rate_batches(rates_table, [spark.createDataFrame(r, schema) for r in rate_rows])
+    tables.write_rate_batches(rates_table, enumerate(spark.createDataFrame(r, schema) for r in rate_rows))
     assert _rows(rates_table.read(spark).select("month", "rate")) == [(1, 1.1), (6, 2.1)]
     assert rates_table.read_rejects(spark).count() == 1
