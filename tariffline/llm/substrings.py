@@ -85,8 +85,9 @@ class _Block:
         real = ends > begins
         begins, ends, owner = begins[real], ends[real], owner[real]
         found = np.zeros(len(begins), _RECORD)
-        # Least hashes are small; this spreads them evenly over the buckets.
-        found["trigger"] = self.triggers[chosen[begins]] * np.uint64(0x9E3779B97F4A7C15)
+        # Least hashes are small; this spreads them evenly over the buckets.  48 bits do:
+        # phrases whose triggers agree by chance are only compared without need.
+        found["trigger"] = self.triggers[chosen[begins]] * np.uint64(0x9E3779B97F4A7C15) & ~np.uint64(0xFFFF)
         both = (self.strings[begins] ^ (self.strings[begins] >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
         found["phrase"] = (both + self.strings[ends - 1] * np.uint64(3) + (ends - begins).astype(np.uint64)) | np.uint64(1)
         found["doc_id"], found["at"] = self.doc_ids[owner], begins - self.starts[owner] + self.offsets[owner]
@@ -153,22 +154,22 @@ def _answers(records: np.ndarray, action: int) -> pd.DataFrame:
 
 
 def _to_bytes(records: np.ndarray) -> bytes:
-    """Records column by column, with no more bytes than their values need."""
+    """Records column by column, and each column by the rank of its bytes: high bytes
+    are mostly equal or zero, so the shuffle's compression takes them away."""
     least = int(records["doc_id"].min())
-    wide = int(records["doc_id"].max()) - least >> 32 > 0
-    return b"".join([np.array([len(records), least, wide], "<i8").tobytes(),
-                     records["trigger"].tobytes(), records["phrase"].tobytes(),
-                     (records["doc_id"] - least).astype("<i8" if wide else "<u4").tobytes(),
-                     records["at"].astype("<u4").tobytes(), records["count"].astype("u1").tobytes()])
+    columns = [np.ascontiguousarray(records[name] - (least if name == "doc_id" else 0)) for name in _RECORD.names]
+    return np.array([len(records), least], "<i8").tobytes() + b"".join(
+        column.view(np.uint8).reshape(len(column), -1).T.tobytes() for column in columns)
 
 
 def _from_bytes(data: bytes) -> np.ndarray:
-    size, least, wide = np.frombuffer(data, "<i8", 3).tolist()
-    found, at = np.zeros(size, _RECORD), 24
-    for name, kind in (("trigger", "<u8"), ("phrase", "<u8"), ("doc_id", "<i8" if wide else "<u4"),
-                       ("at", "<u4"), ("count", "u1")):
-        found[name] = np.frombuffer(data, kind, size, at)
-        at += size * np.dtype(kind).itemsize
+    size, least = np.frombuffer(data, "<i8", 2).tolist()
+    found, at = np.zeros(size, _RECORD), 16
+    for name in _RECORD.names:
+        kind = _RECORD[name]
+        ranks = np.frombuffer(data, np.uint8, size * kind.itemsize, at).reshape(kind.itemsize, size)
+        found[name] = np.ascontiguousarray(ranks.T).view(kind)[:, 0]
+        at += size * kind.itemsize
     found["doc_id"] += least
     return found
 
@@ -188,7 +189,7 @@ def _messages(found: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]
     own = [(a, r) for a, r in ((_REMOVE, records[repeats]), (_COMPARE, records[compare])) if len(r)]
     for action, settled in own:
         settled = settled.copy()
-        settled["trigger"] = action
+        settled["trigger"], settled["phrase"] = action, 0
         yield from _dealt(settled, np.arange(len(settled)) * buckets // len(settled), True)
     yield from _dealt(sent, (sent["trigger"] >> np.uint64(32)).astype(np.int64) * buckets >> 32, False)
 
