@@ -61,6 +61,12 @@ def test_repeats_match_a_scan_of_all_strings(documents):
         assert rows[doc["doc_id"]] == (int(gone.sum()), kept)
 
 
+def test_records_of_repeats_keep_their_values_in_a_shuffle():
+    rows = [(2**64 - 1, 0, -2**50, 0, 1), (5, 2**63, 2**40, 2**33, 64), (5, 1, 7, 3, 255)]
+    records = np.array(rows, substrings._RECORD)
+    assert (substrings._from_bytes(substrings._to_bytes(records)) == records).all()
+
+
 def test_token_files_give_back_every_document(spark, documents, scratch):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
