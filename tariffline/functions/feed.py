@@ -10,15 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest magnitude (exclusive) a stored DECIMAL(12,2) amount may have.
-PRICE_LIMIT = 10**10
-
-# A plain decimal number: optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-
-# Reasons a record cannot be stored, in the order they are checked.
-REJECT_REASONS = ("empty_hotel", "missing_room", "missing_price", "bad_price")
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -62,13 +53,9 @@ def fields_of(parts: Column) -> tuple[Column, Column, Column]:
     return F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
 
 
-# A storable price text: white space at both ends, an optional sign, at most
-# eleven integer digits once leading zeros are dropped (twelve would reach
-# 10^11), and optionally a point with decimals, of which only the first three
-# matter for rounding to two places.
-_PRICE_TEXT = r"^\s*([+-]?)0*([0-9]{1,11}?)(?:\.([0-9]{1,3})[0-9]*)?\s*$"
-# The number a storable price text stands for, cut to three decimals.
-_PRICE_NUMBER = "$1$2.$30"
+# A plain decimal number with white space at both ends: an optional sign, digits, and
+# optionally a point with decimals, of which the group takes the first three.
+_PRICE_TEXT = r"^\s*+([+-]?[0-9]++(?:\.[0-9]{1,3}+)?+)[0-9]*+\s*+$"
 
 
 def price_amount(price: Column | str) -> Column:
@@ -78,14 +65,11 @@ def price_amount(price: Column | str) -> Column:
     number (optional sign, digits, optionally a point and digits); it is
     rounded half away from zero to two decimals and must stay below 10^10 in
     magnitude.  Half-away rounding to two places only looks at the third
-    decimal, so the number is cut to three decimals and stripped of leading
-    zeros before an exact decimal cast: long inputs never lose precision.
+    decimal, so the number is cut to three decimals before an exact decimal
+    cast: long inputs never lose precision.
     """
-    p = _col(price)
-    number = F.regexp_replace(p, _PRICE_TEXT, _PRICE_NUMBER)
-    exact = F.when(p.rlike(_PRICE_TEXT), number.try_cast("decimal(15,3)"))
-    rounded = F.round(exact, 2)
-    return F.when(F.abs(rounded) < F.lit(PRICE_LIMIT), rounded.cast("decimal(12,2)"))
+    exact = F.regexp_extract(_col(price), _PRICE_TEXT, 1).try_cast("decimal(15,3)")
+    return F.round(exact, 2).try_cast("decimal(12,2)")
 
 
 def reject_reason(hotel_id: Column | str, room_type: Column | str, price: Column | str,

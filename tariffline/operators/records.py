@@ -58,6 +58,44 @@ def payload_price_records(payloads: DataFrame, keep_empty: bool = False) -> Data
     return classify_records(parse_records(split_payloads(payloads, keep_empty)))
 
 
+def valid_rows(payloads: DataFrame) -> DataFrame:
+    """The payload's columns (``value`` dropped), its number of ``records``, and ``rows``:
+    the storable ones as ``hotel_id, room_type, pos, amount``, sorted.
+
+    A payload stays one row, so that copies of it can be dropped after the parsing,
+    when only counts or few records are left to shuffle.
+    """
+    others = [c for c in payloads.columns if c != "value"]
+    parts = F.transform(ff.split_records("value"), ff.record_parts)
+    split = payloads.select(*others, F.inline(F.array(F.struct(parts.alias("_parts")))))
+
+    def row(fields, pos):
+        hotel_id, room_type, price = ff.fields_of(fields)
+        return F.struct(hotel_id.alias("hotel_id"), room_type.alias("room_type"), pos.alias("pos"),
+                        ff.price_amount(price).alias("amount"))
+
+    def storable(r):
+        return (r["hotel_id"] != "") & (r["room_type"] != "") & r["amount"].isNotNull()
+
+    rows = F.sort_array(F.filter(F.transform("_parts", row), storable))
+    return split.select(*others, F.inline(F.array(F.struct(F.size("_parts").alias("records"), rows.alias("rows")))))
+
+
+def hotel_counts(payloads: DataFrame) -> DataFrame:
+    """The payload's columns (``value`` dropped), its number of ``records`` and of ``valid``
+    ones, and ``hotels``: each hotel with its number of valid records."""
+    others = [c for c in payloads.columns if c != "value"]
+    rows = F.col("rows")
+    starts = F.array_compact(F.transform(rows, lambda r, i: F.when(
+        ~F.get(rows, i - 1)["hotel_id"].eqNullSafe(r["hotel_id"]), i)))
+    marked = valid_rows(payloads).select(*others, "records", F.inline(F.array(F.struct(
+        F.size(rows).alias("valid"), F.transform(rows, lambda r: r["hotel_id"]).alias("_hotels"),
+        starts.alias("_starts")))))
+    return marked.select(*others, "records", "valid", F.transform("_starts", lambda at, i: F.struct(
+        F.get("_hotels", at).alias("hotel_id"),
+        (F.coalesce(F.get("_starts", i + 1), F.col("valid")) - at).alias("valid"))).alias("hotels"))
+
+
 def valid_records(payloads: DataFrame) -> DataFrame:
     """Only the storable records, with their amount."""
     return (payload_price_records(payloads).where(F.col("reason").isNull())

@@ -33,30 +33,26 @@ def value_changes(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     copies of a row (same key, order and value) never count twice.
     """
     keys, order_by = list(keys), list(order_by)
-    old = f"old_{value}"
-    part = [*keys, _BUCKET]
-    in_bucket = Window.partitionBy(*part).orderBy(*order_by)
+    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order_by)
     ranked = (_bucketed(df, order_by[0], bucket)
-              .withColumn("_prev", F.lag(value).over(in_bucket))
+              .withColumn("_old", F.lag(value).over(in_bucket))
               .withColumn("_row", F.row_number().over(in_bucket))
               .withColumn("_is_last", F.lead(F.lit(1)).over(in_bucket).isNull()))
 
-    # Inside a bucket the previous row is at hand.  The first row of a bucket
-    # compares with the last row of the key's previous non-empty bucket, found
-    # in the small series of per-bucket last values.
-    inner = (ranked.where(F.col("_row") > 1)
-             .where(~F.col("_prev").eqNullSafe(F.col(value)))
-             .withColumn(old, F.col("_prev")))
-    per_key = Window.partitionBy(*keys).orderBy(_BUCKET)
-    carry = (ranked.where(F.col("_is_last"))
-             .select(*part, F.lag(value).over(per_key).alias("_carry"),
-                     F.row_number().over(per_key).alias("_bucket_no")))
-    firsts = (ranked.where(F.col("_row") == 1).join(carry, part, "inner")
-              .where((F.col("_bucket_no") == 1) | ~F.col("_carry").eqNullSafe(F.col(value)))
-              .withColumn(old, F.col("_carry"))
-              .drop("_carry", "_bucket_no"))
-    return (inner.unionByName(firsts)
-            .drop(_BUCKET, "_prev", "_row", "_is_last"))
+    # Inside a bucket the previous row is at hand.  The first row of a bucket looks
+    # back over the first and last rows of the key's buckets, at most two for each;
+    # changes between them keep to the partition of their own bucket.
+    first = F.col("_row") == 1
+    changed = ~F.col("_old").eqNullSafe(F.col(value))
+    edge = first | F.col("_is_last")
+    across = Window.partitionBy(*keys, F.when(~edge, F.col(_BUCKET))).orderBy(_BUCKET, "_row")
+    return (ranked.where(edge | changed)
+            .withColumn("_before", F.lag(value).over(across))
+            .withColumn("_is_start", F.lag(F.lit(1)).over(across).isNull() & first)
+            .withColumn("_old", F.when(first, F.col("_before")).otherwise(F.col("_old")))
+            .where(F.col("_is_start") | changed)
+            .withColumnRenamed("_old", f"old_{value}")
+            .drop(_BUCKET, "_row", "_is_last", "_before", "_is_start"))
 
 
 def behind_high_mark(df: DataFrame, order_by: Sequence[str], event_time: str, delay: str,

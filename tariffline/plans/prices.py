@@ -2,10 +2,10 @@
 
 Every job reads the payload table, splits payloads into records, parses and
 validates them, and then reduces.  Payload rows that repeat one ``payload_id``
-are copies of one delivery: jobs whose result counts rows drop the copies
-first (one shuffle on ``payload_id``, with map-side reduction), while jobs
-whose result is a latest-by-order or a min/max are unaffected by copies and
-skip that shuffle.
+are copies of one delivery: jobs whose result counts rows drop the copies,
+after the parsing where the result of a payload is smaller than its text, while
+jobs whose result is a latest-by-order or a min/max are unaffected by copies
+and skip that shuffle.
 
 Each ``*_SQL`` constant is the same job written for DuckDB over the stored
 tables; the tests compare both.
@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from tariffline.functions import feed as ff
 from tariffline.operators.keyed import latest_by_key, one_per_key
-from tariffline.operators.records import (RECORD_ORDER, payload_price_records, rejected_records,
-                                          split_payloads, parse_records, valid_records)
+from tariffline.operators.records import (RECORD_ORDER, hotel_counts, parse_records, rejected_records,
+                                          split_payloads, valid_records, valid_rows)
 from tariffline.operators.series import value_changes
-from tariffline.session import new_work_dir
-from tariffline.sources.tables import materialize, read_table, spread
+from tariffline.sources.tables import read_table, spread
 
 ROOM_KEY = ("hotel_id", "room_type")
 
@@ -125,17 +124,8 @@ def prices_as_of(spark: SparkSession, folder: str, moment: dt.datetime = DEFAULT
 
 
 def price_changes(payloads: DataFrame, bucket: str = "day") -> DataFrame:
-    """Change log: per room, the first valid record and every record whose amount changed.
-
-    The change search reads its input in three branches (rows inside a bucket,
-    the first row of each bucket, the per-bucket carry), so the narrow valid
-    records are written once to the work folder and read back, instead of
-    parsing the feed three times.
-    """
-    spark = payloads.sparkSession
-    records = materialize(
-        storable_records(payloads, distinct=False).select(*ROOM_KEY, *RECORD_ORDER, "amount"),
-        new_work_dir(spark, "valid-records"))
+    """Change log: per room, the first valid record and every record whose amount changed."""
+    records = storable_records(payloads, distinct=False).select(*ROOM_KEY, *RECORD_ORDER, "amount")
     changes = value_changes(records, ROOM_KEY, RECORD_ORDER, "amount", bucket=bucket)
     return changes.select("payload_id", "pos", "hotel_id", "room_type",
                           F.col("received_at").alias("changed_at"),
@@ -167,6 +157,19 @@ def room_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return price_volatility(price_change_history(spark, folder))
 
 
+def changes_by_day(changes: DataFrame) -> DataFrame:
+    """Per hotel room and day of arrival, how often the price changed; a room's first
+    price is no change."""
+    return (changes.where(F.col("old_price").isNotNull())
+            .groupBy("hotel_id", "room_type", F.to_date("changed_at").alias("day"))
+            .agg(F.count("*").alias("changes")))
+
+
+def daily_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Price changes per hotel room and day, to spot rooms whose price flips within a day."""
+    return changes_by_day(price_change_history(spark, folder))
+
+
 # Default age of ``stale_room_prices``: a room not re-sent for a week.
 DEFAULT_STALE_AFTER_DAYS = 7
 
@@ -232,12 +235,10 @@ def room_type_price_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_senders(payloads: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` hotels by valid records (ties by hotel_id), with distinct payloads."""
-    records = storable_records(payloads, distinct=True)
-    # Per (hotel, payload) first: keeps the payload partitioning of the copy
-    # removal and turns the distinct count into a plain count.
-    per_payload = records.groupBy("hotel_id", "payload_id").agg(F.count("*").alias("n"))
+    counts = hotel_counts(spread(payloads.select("payload_id", "value")))
+    per_payload = one_per_key(counts.select("payload_id", F.inline("hotels")), ["payload_id", "hotel_id"])
     per_hotel = per_payload.groupBy("hotel_id").agg(
-        F.sum("n").alias("valid_records"), F.count("*").alias("payloads"))
+        F.sum("valid").alias("valid_records"), F.count("*").alias("payloads"))
     ranked = per_hotel.orderBy(F.col("valid_records").desc(), F.col("hotel_id")).limit(top)
     order = Window.orderBy(F.col("valid_records").desc(), F.col("hotel_id"))
     return ranked.select(F.row_number().over(order).cast("int").alias("rank"),
@@ -251,15 +252,12 @@ def busiest_hotels(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_profile(payloads: DataFrame) -> DataFrame:
     """Per payload: records carried, how many are valid, rejected, and distinct valid hotels."""
-    base = unique_payloads(payloads.select("payload_id", "source_host", "received_at", "value"))
-    records = payload_price_records(base, keep_empty=True)
-    valid = F.col("pos").isNotNull() & F.col("reason").isNull()
-    return records.groupBy("payload_id", "source_host", "received_at").agg(
-        F.count("pos").alias("records"),
-        F.count(F.when(valid, 1)).alias("valid"),
-        F.count_distinct(F.when(valid, F.col("hotel_id"))).alias("hotels"),
-    ).select("payload_id", "source_host", "received_at", "records", "valid",
-             (F.col("records") - F.col("valid")).alias("rejected"), "hotels")
+    counts = hotel_counts(spread(payloads.select("payload_id", "source_host", "received_at", "value")))
+    return one_per_key(counts.select(
+        "payload_id", "source_host", "received_at", F.col("records").cast("bigint").alias("records"),
+        F.col("valid").cast("bigint").alias("valid"),
+        (F.col("records") - F.col("valid")).cast("bigint").alias("rejected"),
+        F.size("hotels").cast("bigint").alias("hotels")), ["payload_id"])
 
 
 def feed_payload_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,29 +268,24 @@ def feed_payload_profile(spark: SparkSession, folder: str) -> DataFrame:
 def source_summary(payloads: DataFrame) -> DataFrame:
     """Per sending host: payloads, NULL payloads, records, valid, rejected, hotels, period.
 
-    Records are counted per (payload, valid hotel) right after copy removal,
-    which keeps the payload partitioning, so the feed is parsed once; the
-    per-host step then works on that much smaller table.
+    A payload gives one row for each of its hotels, and the first of them also
+    carries the payload's own counts.
     """
-    base = unique_payloads(payloads.select("payload_id", "source_host", "received_at", "value")) \
-        .withColumn("is_null", F.col("value").isNull())
-    records = payload_price_records(base, keep_empty=True)
-    valid = F.col("pos").isNotNull() & F.col("reason").isNull()
-    per_hotel = records.groupBy(
-        "payload_id", "source_host", "received_at", "is_null",
-        F.when(valid, F.col("hotel_id")).alias("valid_hotel")).agg(
-        F.count("pos").alias("records"), F.count(F.when(valid, 1)).alias("valid"))
-    per_host = per_hotel.groupBy("source_host").agg(
-        F.count_distinct("payload_id").alias("payloads"),
-        F.count_distinct(F.when(F.col("is_null"), F.col("payload_id"))).alias("null_payloads"),
-        F.sum("records").cast("bigint").alias("records"),
-        F.sum("valid").cast("bigint").alias("valid"),
-        F.count_distinct("valid_hotel").alias("hotels"),
+    base = payloads.select("payload_id", "source_host", "received_at", F.col("value").isNull().alias("is_null"), "value")
+    counts = hotel_counts(spread(base))
+    rows = counts.select("payload_id", "source_host", "received_at", "is_null", "records", "valid",
+                         F.posexplode_outer("hotels").alias("_no", "_hotel"))
+    once = one_per_key(rows.withColumn("_no", F.coalesce("_no", F.lit(0))), ["payload_id", "_no"])
+    first = F.col("_no") == 0
+    return once.groupBy("source_host").agg(
+        F.count(F.when(first, 1)).alias("payloads"),
+        F.count(F.when(first & F.col("is_null"), 1)).alias("null_payloads"),
+        F.sum(F.when(first, F.col("records"))).alias("records"),
+        F.sum(F.when(first, F.col("valid"))).alias("valid"),
+        F.sum(F.when(first, F.col("records") - F.col("valid"))).alias("rejected"),
+        F.count_distinct("_hotel.hotel_id").alias("hotels"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"))
-    return per_host.select("source_host", "payloads", "null_payloads", "records", "valid",
-                           (F.col("records") - F.col("valid")).alias("rejected"), "hotels",
-                           "first_received", "last_received")
 
 
 def feed_source_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,7 +319,15 @@ def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_conflicts(payloads: DataFrame) -> DataFrame:
     """Rooms priced twice with different amounts in one payload, and the amount that holds."""
-    records = storable_records(payloads, distinct=True)
+    parsed = valid_rows(spread(payloads.select("payload_id", "value")))
+    rows = F.col("rows")
+
+    def same_room(one, other):
+        return ((one["hotel_id"] == other["hotel_id"]) & (one["room_type"] == other["room_type"])).eqNullSafe(True)
+
+    # Rows are sorted by room, so a room priced twice has a neighbour; few rooms do.
+    repeated = F.filter(rows, lambda r, i: same_room(F.get(rows, i - 1), r) | same_room(F.get(rows, i + 1), r))
+    records = one_per_key(parsed.select("payload_id", F.inline(repeated)), ["payload_id", "pos"])
     grouped = records.groupBy("payload_id", "hotel_id", "room_type").agg(
         F.count("*").alias("records"),
         F.min("amount").alias("_lo"), F.max("amount").alias("_hi"),
@@ -484,6 +485,9 @@ SELECT payload_id, pos, hotel_id, room_type, changed_at, old_price, new_price FR
 ) WHERE n = 1 OR old_price <> new_price
 """
 
+DAILY_PRICE_CHANGES_SQL = "SELECT hotel_id, room_type, CAST(changed_at AS DATE) AS day, count(*) AS changes FROM (" + \
+    PRICE_CHANGE_HISTORY_SQL + ") WHERE old_price IS NOT NULL GROUP BY ALL"
+
 HOTEL_PRICE_SUMMARY_SQL = FEED_RECORDS_SQL + """
 SELECT hotel_id, count(*) AS rooms, min(price) AS min_price, max(price) AS max_price,
        avg(CAST(price AS DOUBLE)) AS avg_price, max(updated_at) AS last_update

@@ -178,6 +178,33 @@ def late_rate_messages(spark: SparkSession, folder: str) -> DataFrame:
     return lagging_messages(load_topic(spark, folder, "partition", "offset", "timestamp"))
 
 
+def offset_gaps(messages: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Runs of offsets between two messages of a topic partition that no message has.
+
+    Offsets are cut into blocks of ``block``: gaps inside a block come from a window
+    over it, gaps between blocks from the series of each block's ends, so a busy
+    partition is never ordered by a single task.
+    """
+    at = messages.select("topic", "partition", "offset", F.floor(F.col("offset") / F.lit(block)).alias("_block"))
+    inside = at.withColumn("_before", F.lag("offset").over(
+        Window.partitionBy("topic", "partition", "_block").orderBy("offset")))
+    ends = at.groupBy("topic", "partition", "_block").agg(F.min("offset").alias("offset"), F.max("offset").alias("_high"))
+    between = ends.withColumn("_before", F.lag("_high").over(Window.partitionBy("topic", "partition").orderBy("_block")))
+    columns = ["topic", "partition", "offset", "_before"]
+    return (inside.select(columns).unionByName(between.select(columns))
+            .where(F.col("offset") > F.col("_before") + 1)
+            .select("topic", "partition", (F.col("_before") + 1).alias("first_missing"),
+                    (F.col("offset") - 1).alias("last_missing"),
+                    (F.col("offset") - F.col("_before") - 1).alias("missing")))
+
+
+def rate_topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate messages lost before the topic was stored: the missing offsets of each partition."""
+    tables = [read_table(spark, folder, name, "topic", "partition", "offset")
+              for name in ("rate_topic", "rate_topic_deliveries")]
+    return offset_gaps(tables[0].unionByName(tables[1]))
+
+
 def load_stored_rates(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_rates", "month", "rate")
 
@@ -211,6 +238,14 @@ WITH messages AS (
 )
 """
 
+RATE_TOPIC_OFFSET_GAPS_SQL = """
+SELECT topic, partition, before + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - before - 1 AS missing
+FROM (SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS before
+      FROM (SELECT topic, partition, "offset" FROM rate_topic
+            UNION SELECT topic, partition, "offset" FROM rate_topic_deliveries))
+WHERE "offset" > before + 1
+"""
+
 RATE_MESSAGE_DECODE_SQL = TOPIC_MESSAGES_SQL + \
     'SELECT partition, "offset", "timestamp", month, rate FROM decoded'
 

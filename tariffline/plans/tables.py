@@ -78,12 +78,12 @@ def run_price_merge(spark: SparkSession, folder: str, target: str) -> SnapshotTa
     table = SnapshotTable(target)
     current = (table.read(spark) if table.committed_version(spark) is not None else
                read_table(spark, folder, "stored_prices", "hotel_id", "room_type", "price", "written_at"))
-    payloads = prices_plan.unique_payloads(
-        prices_plan.load_payloads(spark, folder).select("payload_id", "received_at", "value"))
+    payloads = spread(prices_plan.load_payloads(spark, folder))
+    rejected = F.col("reason").isNotNull()
     records = materialize(
         payload_price_records(payloads).select(
-            "payload_id", F.col("pos").cast("int").alias("pos"), "received_at", "record",
-            "hotel_id", "room_type", "amount", "reason"),
+            "payload_id", F.col("pos").cast("int").alias("pos"), "received_at",
+            F.when(rejected, F.col("record")).alias("record"), "hotel_id", "room_type", "amount", "reason"),
         target.rstrip("/") + "_records")
     latest = latest_by_key(records.where(F.col("reason").isNull()), ROOM_KEY, RECORD_ORDER, ["amount"])
     feed_prices = latest.select(*ROOM_KEY, F.col("amount").alias("price"),
@@ -94,8 +94,9 @@ def run_price_merge(spark: SparkSession, folder: str, target: str) -> SnapshotTa
 
 def merge_rejects(target: str, spark: SparkSession) -> DataFrame:
     """The quarantined records of the last price merge into ``target``."""
-    return (spark.read.parquet(target.rstrip("/") + "_records").where(F.col("reason").isNotNull())
-            .select("payload_id", "pos", "record", "reason"))
+    rejects = (spark.read.parquet(target.rstrip("/") + "_records").where(F.col("reason").isNotNull())
+               .select("payload_id", "pos", "record", "reason"))
+    return one_per_key(rejects, ["payload_id", "pos"])
 
 
 def price_table_merge(spark: SparkSession, folder: str) -> DataFrame:

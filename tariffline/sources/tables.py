@@ -6,17 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Input tables and the columns each job may need; reads select from these so
-# that Parquet scans prune everything else.
-TABLES = {
-    "feed_payloads": ("payload_id", "source_host", "received_at", "sent_at", "value"),
-    "rate_topic": ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType"),
-    "catalog_files": ("file_id", "path", "modified_at", "content"),
-    "stay_nights": ("stay_id", "hotel_id", "room_type", "stay_date", "draw", "booked_at"),
-    "stored_prices": ("hotel_id", "room_type", "price", "written_at"),
-    "stored_rates": ("month", "rate"),
-}
-
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in ``folder`` (``<folder>/<name>.parquet``)."""

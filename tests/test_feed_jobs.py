@@ -66,3 +66,20 @@ def test_profile_counts_records_of_odd_payloads(spark):
     got = sorted((r.payload_id, r.records, r.valid, r.rejected, r.hotels)
                  for r in prices.payload_profile(df).collect())
     assert got == [(1, 0, 0, 0, 0), (2, 1, 0, 1, 0), (3, 0, 0, 0, 0), (4, 4, 1, 3, 1)]
+
+
+def test_days_count_changes_but_not_first_prices(spark):
+    rows = [(i, "s", T + dt.timedelta(hours=6 * i), None, f"h1,twin,{price};h2,twin,5;")
+            for i, price in enumerate([80, 85, 80, 80, 80, 90])]
+    got = [tuple(r) for r in prices.changes_by_day(prices.price_changes(_payloads(spark, rows))).collect()]
+    # Noon, 18:00, then midnight and three more of the next day, whose last record changes the price.
+    assert sorted(got) == [("h1", "twin", dt.date(2026, 3, 2), 1), ("h1", "twin", dt.date(2026, 3, 3), 2)]
+
+
+def test_sources_count_payloads_once(spark):
+    df = _payloads(spark, [
+        (1, "s", T, None, "a,x,1;b,x,1;b,y,2;b,z,free;"), (1, "s", T, None, "a,x,1;b,x,1;b,y,2;b,z,free;"),
+        (2, "s", T + dt.timedelta(hours=1), None, None), (3, "t", T, None, ""),
+    ])
+    got = sorted(tuple(r) for r in prices.source_summary(df).collect())
+    assert got == [("s", 2, 1, 4, 3, 1, 2, T, T + dt.timedelta(hours=1)), ("t", 1, 0, 1, 0, 1, 0, T, T)]

@@ -41,3 +41,10 @@ def test_rejects_name_the_missing_field(spark):
     df = spark.createDataFrame(rows, "partition int, offset bigint, value binary")
     got = sorted((r.offset, r.reason) for r in rates.message_rejects(df).collect())
     assert got == [(1, "no_rate"), (2, "no_month"), (4, "no_month")]
+
+
+def test_offset_gaps_cross_blocks_and_ignore_copies(spark):
+    offsets = [("a", 0, o) for o in (3, 4, 4, 7, 8, 19, 20)] + [("a", 1, 5), ("A", 0, 1), ("A", 0, 3)]
+    gaps = rates.offset_gaps(spark.createDataFrame(offsets, "topic string, partition int, offset long"), block=4)
+    assert sorted(tuple(r) for r in gaps.collect()) == [
+        ("A", 0, 2, 2, 1), ("a", 0, 5, 6, 2), ("a", 0, 9, 18, 10)]
