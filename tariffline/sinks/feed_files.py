@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_feed_files(payloads: DataFrame, target: str, group_col: str) -> DataFrame:
+def write_feed_files(payloads: DataFrame, target: str, group_col: str) -> None:
     """Write each row's ``value`` as the whole text of one file under
-    ``<target>/<group_col>=<id>/`` and return the payloads read back.
+    ``<target>/<group_col>=<id>/``.
 
     Every payload ends with ``;``.  The text writer ends each row with a line
     separator, so the final ``;`` is written as that separator: the file holds
@@ -20,6 +20,3 @@ def write_feed_files(payloads: DataFrame, target: str, group_col: str) -> DataFr
         .otherwise(F.raise_error(F.lit("feed payload must end with ';'")).cast("string"))
     (payloads.select(group_col, body.alias("value"))
      .write.mode("errorifexists").option("lineSep", ";").partitionBy(group_col).text(target))
-    spark = payloads.sparkSession
-    return spark.read.text(target, wholetext=True).select(
-        F.col(group_col).cast(payloads.schema[group_col].dataType).alias(group_col), "value")

@@ -48,6 +48,10 @@ class KeyedTable:
         reduced = latest_by_key(rows, self.keys, self.order_by, self.values)
         reduced.write.mode("overwrite").parquet(self._batch_dir(self.path, batch_id))
 
+    def batch_keys(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The keys that batch ``batch_id`` wrote."""
+        return spark.read.parquet(self._batch_dir(self.path, batch_id)).select(*self.keys)
+
     def write_rejects(self, rows: DataFrame, batch_id: int) -> None:
         """Write the rows that cannot be stored for batch ``batch_id`` (replacing a retry)."""
         rows.write.mode("overwrite").parquet(self._batch_dir(self.rejects_path, batch_id))

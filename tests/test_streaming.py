@@ -1,5 +1,6 @@
 """Streaming laws: micro-batching, restarts and replays do not change the final tables."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 from tariffline.operators.records import RECORD_ORDER, payload_price_records
 from tariffline.plans import prices, rates
 from tariffline.plans.tables import price_table, rate_table
-from tariffline.sinks.keyed_table import SnapshotTable
-from tariffline.sources.streams import read_price_feed, read_rate_topic
+from tariffline.sinks.keyed_table import KeyedTable, SnapshotTable
+from tariffline.sources.streams import FEED_SCHEMA, TOPIC_SCHEMA, read_price_feed, read_rate_topic
 from tariffline.sources.tables import table_path
 from tariffline.streaming import jobs
 
@@ -153,3 +154,23 @@ def test_folded_price_table_reads_the_same(spark, scratch):
     got = _rows(table.read(spark).select("hotel_id", "room_type", "price",
                                           F.col("received_at").alias("updated_at")))
     assert got == want
+
+
+def test_price_list_follows_both_streams_in_any_batches(spark, scratch):
+    # Made-up payloads and messages, one file for each micro-batch.
+    t = dt.datetime(2026, 3, 2)
+    feed = [(1, "h1,twin,80;h1,suite,9;"), (2, "h1,twin,85;"), (3, "h1,twin,85;h2,TWIN,free;")]
+    for i, value in feed:
+        spark.createDataFrame([(i, "s", t + dt.timedelta(hours=i), None, value)], FEED_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    for i, value in enumerate(['{"month":1,"rate":2.0}', '{"month":13,"rate":1.0}', '{"month":1,"rate":3.0}', '{"month":2}']):
+        spark.createDataFrame([(None, bytearray(value.encode()), "room-rates", 0, i, t + dt.timedelta(hours=i), 0)],
+                              TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    price_list = KeyedTable(f"{scratch}/list", ("hotel_id", "room_type", "month"), ("_batch",),
+                            ("price", "rate", "month_price"))
+    jobs.keep_price_list(read_price_feed(spark, "table", f"{scratch}/feed", max_files_per_trigger=1),
+                         read_rate_topic(spark, "room-rates", "table", f"{scratch}/topic", max_files_per_trigger=1),
+                         price_table(f"{scratch}/prices"), rate_table(f"{scratch}/rates"), price_list,
+                         f"{scratch}/checkpoint", jobs.TO_END).awaitTermination()
+    got = sorted((r.room_type, r.month, float(r.price), r.rate, r.month_price) for r in price_list.read(spark).collect())
+    assert got == [("suite", 1, 9.0, 3.0, 27.0), ("twin", 1, 85.0, 3.0, 255.0)]

@@ -119,8 +119,8 @@ def test_catalog_files_export_and_ingest_back(spark, scratch):
     assert files.count() == 2
     feed_dir = os.path.join(scratch, "feed")
     from tariffline.sinks.feed_files import write_feed_files
-    written = write_feed_files(catalogs.encode_catalog_files(files).select("file_id", "value"),
-                               feed_dir, "file_id")
+    write_feed_files(catalogs.encode_catalog_files(files).select("file_id", "value"), feed_dir, "file_id")
+    written = spark.read.text(feed_dir, wholetext=True)
     assert sorted(r.value for r in written.collect()) == ["h1,twin,80;h1,suite,200;h1,twin,90;",
                                                            "h2,twin,70;h2,attic,free;"]
     table = price_table(os.path.join(scratch, "table"))
