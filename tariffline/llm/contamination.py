@@ -1,17 +1,16 @@
 """Find benchmark items in documents, also where they were edited.
 
-Windows of a text go through the CGK random walk: at each step the current byte is
-written out, and a random function of step and byte decides whether to move on.
-Texts at a small edit distance then mostly write the same bytes at the same steps,
-so keys of a few sampled steps bring them together.  Several walks and samples make
-it unlikely that an item is missed; each pair that meets is verified by its edit
-distance.
+An item with few edits keeps some strings of bytes whole.  Such seeds are looked up at
+every byte of a text, so neither words nor an item's length matter.  Around each seed
+a short and then a longer segment of the item is compared with the text, many at once;
+where both are near, the edit distance of the whole item decides.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,21 +20,23 @@ from pyspark.sql import functions as F
 from tariffline.llm.batches import groups
 
 LEAST_SIMILARITY = 0.8  # 1 - edits / length of the item
-WINDOW = 40             # bytes of an item that one window must hold
-STEPS = 64              # of a walk; about half of them move on
-WALKS = 2
-SAMPLES = 6             # keys taken from each walk
-SAMPLED_STEPS = 13      # in a key
-STARTS = 10             # windows of an item
-OPENING = 7             # bytes that tell where a text's windows may start
+# Seeds that an item with the most edits, made at random places, still has on average;
+# it has none with a probability of about exp(-SEEDS_LEFT).
+SEEDS_LEFT = 5
+LONGEST_SEED = 12
+SEGMENTS = (32, 64)     # bytes of an item that are compared at once, one bit each
+# A segment may have this many times its share of the edits, as they are not spread evenly.
+UNEVEN = 1.6
+PLACE = 8               # starts of a segment that are compared together
+SYMBOLS = 32            # that segments tell apart; others only seem more alike
 # Items that one task compares at once; more are compared in several passes.
 ITEMS_AT_ONCE = 20_000
 
-_GAP = bytes(STEPS + OPENING)
-_random = np.random.default_rng(5)
-_MOVES = _random.integers(0, 2, (WALKS, STEPS, 256), np.uint8)
-_TAKEN = [[sorted(_random.choice(STEPS, SAMPLED_STEPS, replace=False)) for _ in range(SAMPLES)]
-          for _ in range(WALKS)]
+_BYTES_AT_ONCE = 1 << 16
+_HITS_AT_ONCE = 1 << 19
+_COMPARED_AT_ONCE = 1 << 13
+_TABLE_BITS = 22
+_GAP = bytes(2 * max(SEGMENTS))
 
 
 def normalised(text: str | None) -> bytes:
@@ -43,31 +44,34 @@ def normalised(text: str | None) -> bytes:
     return " ".join((text or "").lower().split()).encode("utf-8", "replace")
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    return np.flatnonzero((data[:-1] <= 32) & (data[1:] > 32)) + 1
+def most_edits(size: int, similarity: float) -> int:
+    """How many edits an item of this size may have."""
+    return int((1 - similarity) * size + 1e-9)
 
 
-def _openings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 16-bit code of the first bytes at each start."""
-    code = np.zeros(len(starts), np.uint32)
-    for i in range(OPENING):
-        code = code * np.uint32(0x01000193) + data[starts + i]
-    return (code * np.uint32(0x9E3779B1)) >> np.uint32(16)
+def seed_size(size: int, similarity: float) -> int:
+    """How long the seeds of an item are.
+
+    Edits cut an item into pieces, of which one is at least as long as their mean:
+    seeds of that length are never all lost.  Longer ones meet fewer other texts and
+    are taken where an item is long enough to keep ``SEEDS_LEFT`` of them.
+    """
+    most = most_edits(size, similarity)
+    seed = min(-(-(size - most) // (most + 1)), LONGEST_SEED)
+    while seed < LONGEST_SEED and size * (1 - similarity) * similarity ** (seed + 1) >= SEEDS_LEFT:
+        seed += 1
+    return max(seed, 1)
 
 
-def window_keys(data: np.ndarray, starts: np.ndarray) -> Iterable[np.ndarray]:
-    """The keys of the windows at ``starts``, for each walk and sample."""
-    for moves, samples in zip(_MOVES, _TAKEN):
-        at = starts.copy()
-        keys = [np.full(len(starts), k + 1, np.uint64) for k in range(SAMPLES)]
-        for step in range(STEPS):
-            now = data[at]
-            for key, taken in zip(keys, samples):
-                if step in taken:
-                    key *= np.uint64(0x100000001B3)
-                    key += now
-            at += moves[step][now]
-        yield from keys
+def _seeds(data: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the ascending ``sizes``: a hash of the string at every start."""
+    codes = data.astype(np.uint64) + np.uint64(1)
+    rolling, size = codes, 1
+    for wanted in sizes:
+        while size < wanted:
+            rolling = rolling[:-1] * np.uint64(0x100000001B3) + codes[size:]
+            size += 1
+        yield wanted, rolling * np.uint64(0x9E3779B97F4A7C15)
 
 
 def edit_distance_within(item: bytes, text: bytes) -> int:
@@ -94,26 +98,92 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
+class _Segments:
+    """Overlapping pieces of items, of at most ``length`` bytes."""
+
+    def __init__(self, items: Sequence[bytes], similarity: float, length: int):
+        self.length, self.stride = length, length // 2
+        rows, symbols, first = [], [], [0]
+        for number, text in enumerate(items):
+            data, last = np.frombuffer(text, np.uint8), max(len(text) - length, 0)
+            most = most_edits(len(text), similarity)
+            if last:
+                most = min(most, int(UNEVEN * (1 - similarity) * length))
+            for start in range(0, last + self.stride, self.stride):
+                start = min(start, last)
+                rows.append((number, start, min(len(text), length), most))
+                symbols.append(_symbol_places(data[start:start + length], length))
+            first.append(len(rows))
+        self.numbers, self.starts, self.sizes, self.most = np.array(rows, np.int64).reshape(-1, 4).T.copy()
+        self.symbols = np.array(symbols, f"u{length // 8}").reshape(-1)
+        self.first = np.array(first)
+
+    def nearest(self, numbers: np.ndarray, middles: np.ndarray) -> np.ndarray:
+        """The segments of items that lie best around places in them."""
+        wanted = np.maximum((middles - self.length // 2 + self.stride // 2) // self.stride, 0)
+        return np.minimum(self.first[numbers] + wanted, self.first[numbers + 1] - 1)
+
+    def near(self, symbols: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether segments are in a text, given as symbols, with few edits near their places.
+
+        The columns of ``edit_distance_within``, for many segments at once; each
+        ends at the highest bit of its number.
+        """
+        near = np.zeros(len(owners), bool)
+        kind = self.symbols.dtype.type
+        one, high = kind(1), kind(self.length - 1)
+        for low in range(0, len(owners), _COMPARED_AT_ONCE):
+            chosen = slice(low, low + _COMPARED_AT_ONCE)
+            sizes, most = self.sizes[owners[chosen]], self.most[owners[chosen]]
+            row, at = owners[chosen] * SYMBOLS, np.maximum(places[chosen] - most, 0)
+            grows = ~kind(0) << (self.length - sizes).astype(kind)
+            falls, score = np.zeros_like(grows), sizes.astype(kind)
+            best = score.copy()
+            for step in range(int((sizes + 2 * most).max()) + PLACE):
+                equal = self.symbols[row + symbols[step:][at]]
+                through = (((equal & grows) + grows) ^ grows) | equal | falls
+                up, down = falls | ~(through | grows), grows & through
+                score += up >> high
+                score -= down >> high
+                up <<= one
+                down <<= one
+                grows, falls = down | ~(through | up), up & through
+                np.minimum(best, score, out=best)
+            near[chosen] = best <= most
+        return near
+
+
+def _symbol_places(segment: np.ndarray, length: int) -> list[int]:
+    """For each symbol, the bits of its places in a segment; bits before it fit any."""
+    before = length - len(segment)
+    places = [(1 << before) - 1] * SYMBOLS
+    for i, symbol in enumerate((segment % SYMBOLS).tolist()):
+        places[symbol] |= 1 << before + i
+    return places
+
+
 class ItemFinder:
     """Finds given items in texts."""
 
     def __init__(self, items: Sequence[tuple[int, str | None]], similarity: float = LEAST_SIMILARITY):
         self.similarity = similarity
         self.items = [(i, t) for i, t in ((i, normalised(t)) for i, t in items) if t]
-        self.openings = np.zeros(1 << 16, bool)
-        owners, keys = [], [[] for _ in range(WALKS * SAMPLES)]
+        self.short, self.long = (_Segments([t for _, t in self.items], similarity, n) for n in SEGMENTS)
+        seeds = defaultdict(list)
         for number, (_, text) in enumerate(self.items):
-            data = np.frombuffer(b" " + text + _GAP, np.uint8)
-            starts = _word_starts(data)
-            inside = starts[starts <= max(len(text) + 1 - WINDOW, 1)]
-            starts = inside[np.unique(np.linspace(0, len(inside) - 1, STARTS).astype(int))]
-            self.openings[_openings(data, starts)] = True
-            owners += [(number, s - 1) for s in starts.tolist()]
-            for known, new in zip(keys, window_keys(data, starts)):
-                known.extend(new.tolist())
-        self.owners = np.array(owners, np.int64).reshape(-1, 2)
-        self.order = [np.argsort(np.array(k, np.uint64), kind="stable") for k in keys]
-        self.keys = [np.array(k, np.uint64)[o] for k, o in zip(keys, self.order)]
+            (seed, keys), = _seeds(np.frombuffer(text, np.uint8), [seed_size(len(text), similarity)])
+            at = np.arange(len(keys))
+            owners = self.short.nearest(np.full(len(keys), number), at + seed // 2)
+            seeds[seed].append((keys, owners, at - self.short.starts[owners]))
+        self.known = np.zeros(1 << _TABLE_BITS, bool)
+        self.seeds = {}
+        for seed, parts in sorted(seeds.items()):
+            keys, owners, offsets = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(keys, kind="stable")
+            distinct, first = np.unique(keys[order], return_index=True)
+            self.known[distinct >> np.uint64(64 - _TABLE_BITS)] = True
+            self.seeds[seed] = (distinct, np.append(first, len(keys)), owners[order].astype(np.int32),
+                                offsets[order].astype(np.int32))
 
     def find(self, texts: Sequence[str | None]) -> list[list[tuple[int, int]]]:
         """(item_id, edits) of the items in each text, by item_id."""
@@ -124,34 +194,80 @@ class ItemFinder:
         return found
 
     def _find(self, data: Sequence[bytes]) -> list[list[tuple[int, int]]]:
-        joined = np.frombuffer(b" " + b"".join(x + _GAP for x in data), np.uint8)
-        ends = np.cumsum([len(x) + len(_GAP) for x in data]) + 1
-        starts = _word_starts(joined)
-        starts = starts[self.openings[_openings(joined, starts)]]
-        near: set[tuple[int, int, int]] = set()
-        for keys, known, order in zip(window_keys(joined, starts), self.keys, self.order):
-            low = np.searchsorted(known, keys, "left")
-            for i in np.flatnonzero(known[np.minimum(low, len(known) - 1)] == keys) if len(known) else ():
-                text = int(np.searchsorted(ends, starts[i], "right"))
-                at = int(starts[i] - (ends[text - 1] if text else 1))
-                high = np.searchsorted(known, keys[i], "right")
-                near.update((text, int(number), (at - int(before)) // 16)
-                            for number, before in self.owners[order[low[i]:high]])
+        joined = np.frombuffer(b"".join(_GAP + x for x in data) + _GAP + _GAP, np.uint8)
+        ends = np.cumsum([len(_GAP) + len(x) for x in data])
+        near: dict[tuple[int, int], set[int]] = defaultdict(set)
+        for numbers, starts, places in self._near_segments(joined % SYMBOLS, self._hits(joined)):
+            texts = np.searchsorted(ends, places, "right")
+            begins = places - starts - np.array([ends[t] - len(data[t]) for t in texts.tolist()], np.int64)
+            for text, number, begin in zip(texts.tolist(), numbers.tolist(), begins.tolist()):
+                near[text, number].add(begin)
         edits: dict[tuple[int, int], int] = {}
-        for text, number, place in sorted(near):
+        for (text, number), begins in near.items():
             item_id, item = self.items[number]
-            most = int((1 - self.similarity) * len(item) + 1e-9)
-            if edits.get((text, item_id), most + 1) <= 0:
-                continue
-            part = data[text][max(place * 16 - most, 0):place * 16 + 16 + len(item) + most]
-            distance = edit_distance_within(item, part)
-            if distance <= most:
-                edits[text, item_id] = min(distance, edits.get((text, item_id), distance))
+            most = most_edits(len(item), self.similarity)
+            for low, high in _ranges(sorted(begins), most + PLACE):
+                best = edits.get((text, item_id), most + 1)
+                if best == 0:
+                    break
+                distance = edit_distance_within(item, data[text][max(low - most, 0):high + PLACE + len(item) + most])
+                if distance < best:
+                    edits[text, item_id] = distance
         found: list[list[tuple[int, int]]] = [[] for _ in data]
         for (text, item_id), distance in sorted(edits.items()):
             found[text].append((item_id, distance))
         return found
 
+    def _hits(self, joined: np.ndarray) -> Iterator[np.ndarray]:
+        """Short segments that share a seed with the text, and where they would start,
+        as one number: the segment and, in the last 36 bits, the place."""
+        for begin in range(0, len(joined), _BYTES_AT_ONCE):
+            part = joined[begin:begin + _BYTES_AT_ONCE + LONGEST_SEED - 1]
+            for seed, hashes in _seeds(part, list(self.seeds)):
+                keys, first, owners, offsets = self.seeds[seed]
+                at = np.flatnonzero(self.known[hashes >> np.uint64(64 - _TABLE_BITS)])
+                key = np.minimum(np.searchsorted(keys, hashes[at]), len(keys) - 1)
+                same = keys[key] == hashes[at]
+                at, key = at[same], key[same]
+                ends = np.cumsum(first[key + 1] - first[key])
+                low = 0
+                while low < len(at):
+                    done = ends[low - 1] if low else 0
+                    high = max(int(np.searchsorted(ends, done + _HITS_AT_ONCE, "right")), low + 1)
+                    chosen = slice(low, high)
+                    n = first[key[chosen] + 1] - first[key[chosen]]
+                    hit = np.arange(n.sum()) + np.repeat(first[key[chosen]] - (ends[chosen] - done) + n, n)
+                    place = (np.repeat(at[chosen], n) + begin - offsets[hit]) // PLACE
+                    yield owners[hit] * np.int64(1 << 36) + place
+                    low = high
+
+    def _near_segments(self, symbols: np.ndarray, hits: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Items, places in them and places in the text near which they meet with few edits."""
+        waiting: list[np.ndarray] = []
+        for more in chain(hits, [None]):
+            if more is not None:
+                waiting.append(more)
+            if waiting and (more is None or sum(map(len, waiting)) >= _HITS_AT_ONCE):
+                pairs = np.sort(np.concatenate(waiting))
+                pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+                waiting = []
+                owners, places = pairs >> 36, (pairs & (1 << 36) - 1) * PLACE
+                near = self.short.near(symbols, owners, places)
+                numbers, starts = self.short.numbers[owners[near]], self.short.starts[owners[near]]
+                wider = self.long.nearest(numbers, starts + self.short.length // 2)
+                places = places[near] + self.long.starts[wider] - starts
+                near = self.long.near(symbols, wider, places)
+                yield numbers[near], self.long.starts[wider[near]], places[near]
+
+
+def _ranges(values: Sequence[int], gap: int) -> Iterator[tuple[int, int]]:
+    """First and last of the ascending values that follow each other within ``gap``."""
+    first = 0
+    for i in range(1, len(values) + 1):
+        if i == len(values) or values[i] - values[i - 1] > gap:
+            yield values[first], values[i - 1]
+            first = i
+
 
 def items_in(benchmark: DataFrame, text: Column, similarity: float = LEAST_SIMILARITY) -> Column:
     """The items of ``benchmark`` (item_id, text) that a text holds, each with its

@@ -173,6 +173,16 @@ def test_edited_items_are_found():
     assert [[i for i, _ in found] for found in finder.find(texts)] == [[0], [2], [], [], []]
 
 
+def test_short_quoted_and_unspaced_items_are_found():
+    items = ["seven lamps", "which bird is red?", "the old boat sank near", "河上有七座桥", "x"]
+    finder = contamination.ItemFinder(list(enumerate(items)))
+    texts = [f"{before}{item}{after}" for item in items[:4]
+             for before, after in (("", ""), ("Quiet ", " under."), ('Quiet ("', '") under'), ("昨天我们看到", "在雨中"))]
+    found = [[pair for pair in row if pair[0] != 4] for row in finder.find(texts)]
+    assert found == [[(i, 0)] for i in range(4) for _ in range(4)]
+    assert finder.find(["axe", "y"]) == [[(4, 0)], []]
+
+
 def test_secrets_by_kind():
     # The credentials are made up for the test.
     text = 'é Token = "abcd1234" secret: short AKIA' + "A1" * 8 + " " + "0f" * 16
