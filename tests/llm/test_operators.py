@@ -183,6 +183,20 @@ def test_short_quoted_and_unspaced_items_are_found():
     assert finder.find(["axe", "y"]) == [[(4, 0)], []]
 
 
+@pytest.mark.parametrize("size", [30, 80, 230])
+def test_items_with_scattered_edits_are_found_up_to_the_limit(size):
+    draw = random.Random(size)
+    items = [(i, prose(200 + i, 60)[:size].strip()) for i in range(60)]
+    finder = contamination.ItemFinder(items)
+    texts = []
+    for _, item in items:
+        letters = list(item)
+        for at in draw.sample(range(len(item)), len(item) // 5):
+            letters[at] = draw.choice("zxqj")
+        texts.append("Before: " + "".join(letters) + " and after")
+    assert sum(i in dict(found) for i, found in enumerate(finder.find(texts))) >= 58
+
+
 def test_secrets_by_kind():
     # The credentials are made up for the test.
     text = 'é Token = "abcd1234" secret: short AKIA' + "A1" * 8 + " " + "0f" * 16
