@@ -25,12 +25,22 @@ OTHER = "\N{HORIZONTAL ELLIPSIS}other"
 ROUNDS = 200
 SEED = 11
 
+
 def topic_of(text: Column) -> Column:
     """What a text is mostly about as far as its marks tell: ``licensing``,
-    ``contacts``, ``tables`` or else ``prose``; the first that applies."""
-    return (F.when(text.contains("icensed under") | text.contains("ights reserved"), "licensing")
-            .when((text.contains("@") & text.rlike(r"@[\w-]+\.\w")) | text.rlike(r"\+\d[\d ()-]{8}"), "contacts")
-            .when(text.contains(" | "), "tables")
+    ``contacts``, ``tables``, ``code`` or else ``prose``; the first that applies.
+
+    Expressions read only texts that hold a character which they need.
+    """
+    lower = F.lower(text)
+    notice = lower.contains("copyright") | lower.contains("all rights reserved") | (
+        lower.contains("d under") | lower.contains("e under")) & lower.rlike("licen[sc]ed? under")
+    return (F.when(notice, "licensing")
+            .when((text.contains("@") & text.rlike(r"[\w.+-]@[\w-]+\.\w"))
+                  | (text.contains("+") & text.rlike(r"\+\d[\d ()-]{8}")), "contacts")
+            .when(text.contains(" | ") & text.rlike(r" \| \S+ \| "), "tables")
+            .when((text.contains("(") & text.rlike(r"\w\(\w*\)")) | (text.contains("</") & text.rlike(r"</\w+>"))
+                  | (text.contains("\n") & text.rlike(r"[{};]\s*\n")), "code")
             .otherwise("prose"))
 
 
@@ -145,17 +155,20 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     NULL sources and languages are categories of their own; NULL texts are prose
     of one token.
     """
-    dimensions = document_dimensions()
-    mixture = target_mixture(documents, dimensions, token_estimate(F.col("text")))
-    return documents.where(is_drawn(F.col("doc_id"), keep_probability(mixture, dimensions)))
+    marked = kept(documents.select(
+        F.struct("*").alias("document"), F.struct(*(c.alias(n) for n, c in document_dimensions().items())).alias("of"),
+        token_estimate(F.col("text")).alias("tokens")))
+    dimensions = {name: F.col(f"of.{name}") for name in document_dimensions()}
+    mixture = target_mixture(marked, dimensions, F.col("tokens"))
+    return marked.where(is_drawn(F.col("document.doc_id"), keep_probability(mixture, dimensions))).select("document.*")
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: categories, estimated tokens, the probability with which
     it is kept for the target mixture, and whether it is."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select(
+    documents = kept(spark.read.parquet(f"{folder}/documents.parquet").select(
         "doc_id", "source", "lang", topic_of(F.col("text")).alias("topic"),
-        token_estimate(F.col("text")).alias("tokens"))
+        token_estimate(F.col("text")).alias("tokens")))
     dimensions = {name: F.col(name) for name in ("source", "lang", "topic")}
     mixture = target_mixture(documents, dimensions, F.col("tokens"))
     return (documents.withColumn("probability", keep_probability(mixture, dimensions))

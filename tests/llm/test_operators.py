@@ -104,6 +104,17 @@ def test_mixing_keeps_columns_and_takes_odd_rows(documents):
     assert mixing.mixed_documents(documents.limit(0)).count() == 0
 
 
+def test_topics_by_their_marks(spark):
+    # The notices and addresses are made up for the test.
+    topics = {"licensing": ["Copyright 2020", "ALL RIGHTS RESERVED", "licenced under terms", "License under f(x)"],
+              "contacts": ["write to a.b@c-d.org", "call +1 (23) 456-78"], "tables": ["a | b | c"],
+              "code": ["@app.route\ndef f(x):", "int a;\n", "<b>x</b>"], "prose": ["a | b", "at @ noon; 1 + 2", "", None]}
+    rows = [(topic, text) for topic, texts in topics.items() for text in texts]
+    found = spark.createDataFrame(rows, "topic string, text string").select(
+        "topic", "text", mixing.topic_of(F.col("text")).alias("found")).collect()
+    assert [(r["text"], r["found"]) for r in found] == [(text, topic) for topic, text in rows]
+
+
 def test_languages_are_told_apart():
     known = {"a": prose(1, 300), "b": prose(2, 300)[::-1]}
     profiles = language.LanguageProfiles.of(
