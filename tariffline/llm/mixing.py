@@ -7,8 +7,7 @@ is then kept with the probability that its three categories give it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +18,8 @@ from tariffline.llm.batches import kept
 # Targets follow the tokens that each category has, raised to this power: below 1,
 # small categories gain.
 TEMPERING = {"source": 0.9, "lang": 0.9, "topic": 0.95}
-# Categories of a dimension that are raked on their own; smaller ones share one target.
-MOST_CATEGORIES = 2000
-OTHER = "\N{HORIZONTAL ELLIPSIS}other"
+# Up to so many cells (combinations of categories) are raked on the driver, more on the cluster.
+CELLS_ON_DRIVER = 50_000
 ROUNDS = 200
 SEED = 11
 
@@ -49,15 +47,6 @@ def token_estimate(text: Column) -> Column:
     return F.coalesce(F.octet_length(text) / 4, F.lit(0.0)) + 1
 
 
-@dataclass(frozen=True)
-class Mixture:
-    """Each category's factor by dimension; a document's probability of being
-    kept is ``scale`` times the product of its factors, at most 1."""
-
-    factors: dict[str, dict[str, float]]
-    scale: float
-
-
 def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray],
          rounds: int = ROUNDS) -> tuple[list[np.ndarray], float]:
     """Factors and scale that bring the kept tokens to the target shares.
@@ -82,60 +71,88 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray],
     return factors, 1 / most if most else 1.0
 
 
+def rake_cells(cells: DataFrame, names: Sequence[str], rounds: int = ROUNDS) -> DataFrame:
+    """As ``rake``, for any number of cells and categories: adds the ``probability``
+    of each cell.  ``cells`` has the category and ``target_`` share of every dimension,
+    and ``tokens``."""
+    total = cells.agg(F.sum("tokens")).first()[0]
+    cells = cells.withColumn("factor", F.lit(1.0))
+    for _ in range(rounds):
+        steps = []
+        for name in names:
+            sums = cells.groupBy(name).agg(F.sum(F.col("tokens") * F.col("factor")).alias("has"))
+            steps.append(f"step_{name}")
+            cells = (cells.drop(steps[-1]).join(sums, name)
+                     .withColumn(steps[-1], F.when(F.col("has") > 0, F.col(f"target_{name}") * total / F.col("has"))
+                                 .otherwise(1.0))
+                     .withColumn("factor", F.col("factor") * F.col(steps[-1])).drop("has"))
+        cells = kept(cells)
+        if cells.agg(F.max(F.greatest(*(F.abs(F.col(s) - 1) for s in steps), F.lit(0.0)))).first()[0] < 1e-9:
+            break
+    most = cells.agg(F.max("factor")).first()[0] or 1.0
+    return cells.withColumn("probability", F.col("factor") / most)
+
+
 def target_mixture(documents: DataFrame, dimensions: Mapping[str, Column], tokens: Column,
                    targets: Mapping[str, Mapping[str, float]] | None = None,
-                   tempering: Mapping[str, float] = TEMPERING) -> Mixture:
-    """Learn a mixture from the tokens of all documents.
+                   tempering: Mapping[str, float] = TEMPERING) -> DataFrame:
+    """The ``probability`` with which the documents of each cell are kept, learned from
+    the tokens of all documents; a cell has one category of every dimension.
 
     ``targets`` may give the shares of a dimension's categories; categories not
     named share what is left as they did before.  Other dimensions are tempered.
-    Only token sums by category and cell reach the driver, and no dimension has
-    more than ``MOST_CATEGORIES`` and one for all smaller ones.
     """
     names = list(dimensions)
     cells = kept(documents.select(*(_category(dimensions[n]).alias(n) for n in names), tokens.alias("tokens"))
                  .groupBy(*names).agg(F.sum("tokens").alias("tokens")))
-    known = {n: [r[0] for r in cells.groupBy(n).agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), n)
-                 .limit(MOST_CATEGORIES).collect()] for n in names}
-    rows = cells.select(*(F.when(F.col(n).isin(known[n]), F.col(n)).otherwise(OTHER).alias(n) for n in names),
-                        "tokens").groupBy(*names).agg(F.sum("tokens").alias("tokens")).toPandas()
+    placed = cells
+    for name in names:
+        shares = _target(cells.groupBy(name).agg(F.sum("tokens").alias("share")), name,
+                         (targets or {}).get(name), tempering.get(name, 1.0))
+        placed = placed.join(shares, name)
+    placed = kept(placed)
+    if placed.count() > CELLS_ON_DRIVER:
+        return rake_cells(placed, names).select(*names, "probability")
+    rows = placed.toPandas()
     numbers, shares = [], []
     for name in names:
-        labels, at = np.unique(rows[name].to_numpy(str), return_inverse=True)
-        share = np.bincount(at, rows["tokens"], len(labels)) / max(rows["tokens"].sum(), 1)
-        shares.append((labels, _target(labels, share, (targets or {}).get(name), tempering.get(name, 1.0))))
+        _, first, at = np.unique(rows[name].to_numpy(str), return_index=True, return_inverse=True)
         numbers.append(at)
-    factors, scale = rake(np.array(numbers).T.reshape(-1, len(names)), rows["tokens"].to_numpy(float),
-                          [t for _, t in shares])
-    return Mixture({n: dict(zip(labels.tolist(), f.tolist()))
-                    for n, (labels, _), f in zip(names, shares, factors)}, scale)
+        shares.append(rows[f"target_{name}"].to_numpy(float)[first])
+    at = np.array(numbers).T.reshape(-1, len(names))
+    factors, scale = rake(at, rows["tokens"].to_numpy(float), shares)
+    chance = scale * np.prod([f[at[:, i]] for i, f in enumerate(factors)], axis=0)
+    return F.broadcast(documents.sparkSession.createDataFrame(
+        [(*row, float(p)) for row, p in zip(rows[names].itertuples(index=False), chance)],
+        ", ".join(f"`{n}` string" for n in names) + ", probability double"))
 
 
 def _category(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(""))
 
 
-def _target(labels: np.ndarray, share: np.ndarray, wanted: Mapping[str, float] | None, power: float) -> np.ndarray:
-    """Target share of each category; they add up to 1."""
+def _target(shares: DataFrame, name: str, wanted: Mapping[str, float] | None, power: float) -> DataFrame:
+    """Target share of each category, from its tokens; they add up to 1."""
     if wanted is None:
-        target = share ** power
+        target = shares.withColumn("target", F.pow("share", F.lit(power)))
     else:
-        named = np.array([x in wanted for x in labels], bool)
-        rest = max(1 - sum(wanted.get(x, 0) for x in labels), 0)
-        target = np.array([wanted.get(x, 0.0) for x in labels])
-        target[~named] = rest * share[~named] / max(share[~named].sum(), 1e-300)
-    return target / max(target.sum(), 1e-300)
-
-
-def keep_probability(mixture: Mixture, dimensions: Mapping[str, Column]) -> Column:
-    """The probability with which each document is kept."""
-    product = F.lit(mixture.scale)
-    for name, factors in mixture.factors.items():
-        if factors:
-            table = F.create_map(*[F.lit(x) for pair in factors.items() for x in pair])
-            value = _category(dimensions[name])
-            product = product * F.coalesce(table[value], table[F.lit(OTHER)], F.lit(1.0))
-    return F.least(product, F.lit(1.0))
+        given = shares.sparkSession.createDataFrame(
+            [(k, float(v)) for k, v in wanted.items()], f"`{name}` string, given double")
+        target = shares.join(given, name, "left")
+        named, left = target.agg(F.coalesce(F.sum("given"), F.lit(0.0)),
+                                 F.sum(F.when(F.col("given").isNull(), F.col("share")))).first()
+        target = target.withColumn("target", F.coalesce(
+            "given", F.col("share") * (max(1 - named, 0) / (left or 1))))
+    total = target.agg(F.sum("target")).first()[0] or 1.0
+    return target.select(name, (F.col("target") / total).alias(f"target_{name}"))
+
+
+def with_probability(documents: DataFrame, mixture: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
+    """``documents`` with the ``probability`` with which each one is kept."""
+    names = list(dimensions)
+    cells = mixture.select(F.struct(*names).alias("_cell"), F.least("probability", F.lit(1.0)).alias("probability"))
+    own = F.struct(*(_category(dimensions[n]).alias(n) for n in names))
+    return documents.withColumn("_cell", own).join(cells, "_cell").drop("_cell")
 
 
 def is_drawn(doc_id: Column, probability: Column, seed: int = SEED) -> Column:
@@ -160,7 +177,8 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
         token_estimate(F.col("text")).alias("tokens")))
     dimensions = {name: F.col(f"of.{name}") for name in document_dimensions()}
     mixture = target_mixture(marked, dimensions, F.col("tokens"))
-    return marked.where(is_drawn(F.col("document.doc_id"), keep_probability(mixture, dimensions))).select("document.*")
+    return (with_probability(marked, mixture, dimensions)
+            .where(is_drawn(F.col("document.doc_id"), F.col("probability"))).select("document.*"))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,5 +189,5 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
         token_estimate(F.col("text")).alias("tokens")))
     dimensions = {name: F.col(name) for name in ("source", "lang", "topic")}
     mixture = target_mixture(documents, dimensions, F.col("tokens"))
-    return (documents.withColumn("probability", keep_probability(mixture, dimensions))
+    return (with_probability(documents, mixture, dimensions)
             .withColumn("kept", is_drawn(F.col("doc_id"), F.col("probability"))))

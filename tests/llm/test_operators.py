@@ -98,6 +98,23 @@ def test_mixture_meets_its_targets():
     assert np.isclose((kept / tokens).max(), 1)
 
 
+@pytest.mark.parametrize("on_driver", [10_000, 0])
+def test_every_category_meets_its_target(spark, monkeypatch, on_driver):
+    monkeypatch.setattr(mixing, "CELLS_ON_DRIVER", on_driver)
+    rows = [(f"site{i}", lang, float(1 + i % 7)) for i in range(2500) for lang in ("en", "fr")]
+    documents = spark.createDataFrame([*rows, ("small", "en", 0.5), ("small", "fr", 0.5)],
+                                      "source string, lang string, tokens double")
+    dimensions = {"source": F.col("source"), "lang": F.col("lang")}
+    mixture = mixing.target_mixture(documents, dimensions, F.col("tokens"),
+                                    {"source": {"small": 0.1}, "lang": {"en": 0.7}})
+    kept = mixing.with_probability(documents, mixture, dimensions).toPandas()
+    kept["tokens"] *= kept["probability"]
+    total = kept["tokens"].sum()
+    assert np.isclose(kept["probability"].max(), 1)
+    assert np.isclose(kept.loc[kept["source"] == "small", "tokens"].sum() / total, 0.1)
+    assert np.isclose(kept.loc[kept["lang"] == "en", "tokens"].sum() / total, 0.7)
+
+
 def test_mixing_keeps_columns_and_takes_odd_rows(documents):
     found = mixing.mixed_documents(documents)
     assert found.columns == documents.columns
