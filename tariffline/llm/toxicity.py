@@ -9,7 +9,7 @@ seen in training and so gets a similar vector.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -165,9 +165,10 @@ class _Trainer:
         _, first = np.unique(document[hits], return_index=True)
         return self.words[hits[first]]
 
-    def train(self, broad: int = 15, narrow: int = 60) -> ToxicityModel:
+    def train(self, sizes: Mapping[int, int], broad: int = 15, narrow: int = 60) -> ToxicityModel:
         """First every word carries its document's label, then only the
-        document's strongest word does."""
+        document's strongest word does.  ``sizes`` tells how many documents of each
+        class there are in all, so that probabilities hold for them."""
         full = np.flatnonzero(np.diff(self.edges))
         if not len(full):
             return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 1.0, -4.0)
@@ -181,19 +182,24 @@ class _Trainer:
             odds = self.odds()
             self.step(odds, self.strongest(odds), self.toxic[full], balance[full], 0.2)
         odds = self.odds()
-        slope, offset = _calibrated(odds[self.strongest(odds)], self.toxic[full])
+        stands_for = np.array([sizes.get(c, 0) / max(classes[c], 1) for c in (0, 1)])
+        slope, offset = _calibrated(odds[self.strongest(odds)], self.toxic[full],
+                                    stands_for[self.toxic[full].astype(int)])
         return ToxicityModel(self.vectors @ self.softmax, self.bias, slope, offset)
 
 
-def _calibrated(odds: np.ndarray, toxic: np.ndarray, steps: int = 200) -> tuple[float, float]:
-    """Slope (positive) and offset that turn word odds into document probabilities."""
+def _calibrated(odds: np.ndarray, toxic: np.ndarray, weight: np.ndarray, steps: int = 200) -> tuple[float, float]:
+    """Slope (positive) and offset that turn word odds into document probabilities.
+    ``weight`` is how many documents each one stands for."""
+    weight = weight / weight.mean()
     centre, width = odds.mean(), odds.std() + 1e-6
     x = (odds - centre) / width
     a, b = 1.0, 0.0
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(a * x + b, -30, 30)))
-        curve = p * (1 - p) + 1e-3
-        g = np.array([((p - toxic) * x).mean() + 1e-3 * a, (p - toxic).mean()])
+        curve = weight * (p * (1 - p) + 1e-3)
+        error = weight * (p - toxic)
+        g = np.array([(error * x).mean() + 1e-3 * a, error.mean()])
         h = np.array([[(curve * x * x).mean() + 1e-3, (curve * x).mean()],
                       [(curve * x).mean(), curve.mean() + 1e-6]])
         a, b = np.array([a, b]) - 0.5 * np.linalg.solve(h, g)
@@ -219,7 +225,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame,
     chosen = known.where(draw < share)
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .where("text IS NOT NULL").orderBy("doc_id", "toxic").select("text", "toxic").toPandas())
-    return _Trainer(list(rows["text"]), rows["toxic"].to_numpy(np.int64)).train()
+    return _Trainer(list(rows["text"]), rows["toxic"].to_numpy(np.int64)).train(sizes)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Callable:

@@ -233,6 +233,18 @@ def test_secrets_by_kind():
     assert secret_scan.secrets_in(None) == secret_scan.secrets_in("") == []
 
 
+def test_toxicity_threshold_does_not_depend_on_the_sample():
+    random_odds = np.random.default_rng(3)
+    clean, toxic = random_odds.normal(0, 1, 8000), random_odds.normal(2, 1, 800)
+
+    def threshold(n_clean):
+        odds, labels = np.concatenate([clean[:n_clean], toxic]), np.repeat([0, 1], [n_clean, 800])
+        slope, offset = toxicity._calibrated(odds, labels, np.where(labels == 1, 1, 8000 / n_clean))
+        return -offset / slope
+
+    assert abs(threshold(800) - threshold(8000)) < 0.15
+
+
 def test_toxic_stems_are_learned_with_unseen_endings(spark):
     # The insult is made up for the test.
     rows = [(i, prose(i, 30) + (f" grumblix{'abcdefgh'[i % 8]}" if i % 3 == 0 else "")) for i in range(300)]
