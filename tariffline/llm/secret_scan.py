@@ -42,6 +42,11 @@ def _either_case(word: str) -> str:
 
 _NAMES = _either_case("(password|passwd|secret|token|api_?key)")
 _VALUE = "[A-Za-z0-9+/_.=-]"
+# A private key up to its END line, or without one to the end of its base64 lines.
+# Line ends may be written as escapes.
+_KEY = (r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----(?:(?:(?!-----)[A-Za-z0-9+/=:,\s\\\"'-])*-----END \1PRIVATE KEY-----"
+        r"|(?:\s*(?:Proc-Type|DEK-Info): [^\n]*)*(?:(?:\s|\\[rn])+[A-Za-z0-9+/]{16,}={0,2})*"
+        r"(?:(?:\s|\\[rn])+[A-Za-z0-9+/]+={1,2})?)")
 
 # Kinds in the order in which spans with the same start are listed.
 RULES = (
@@ -49,7 +54,7 @@ RULES = (
                rf"""{_NAMES}["']?\x20*[:=]\x20*["']?{_VALUE}""", group=2),
     SecretRule("access", r"AKIA[A-Z0-9]+", 16, r"AKIA[A-Z0-9]"),
     SecretRule("hex", r"[0-9a-f]+", 32, r"[0-9a-f]{32}"),
-    SecretRule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("pem", _KEY, 0, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]+", 40, r"gh[pousr]_[A-Za-z0-9]"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20, r"xox[abprs]-[A-Za-z0-9-]"),
 )

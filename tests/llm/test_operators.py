@@ -233,6 +233,15 @@ def test_secrets_by_kind():
     assert secret_scan.secrets_in(None) == secret_scan.secrets_in("") == []
 
 
+@pytest.mark.parametrize("end", ["\n-----END RSA PRIVATE KEY-----", ""])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n"])
+def test_private_keys_are_found_whole(end, line_end):
+    # The key is made up for the test.
+    key = ("-----BEGIN RSA PRIVATE KEY-----\n" + "MadeUp+Key/" * 5 + "\n" + "Qx7" * 20 + "\nAb9=" + end).replace("\n", line_end)
+    text = f"see {key}\nand so on."
+    assert [text[s:e] for s, e, kind in secret_scan.secrets_in(text) if kind == "pem"] == [key]
+
+
 def test_toxicity_threshold_does_not_depend_on_the_sample():
     random_odds = np.random.default_rng(3)
     clean, toxic = random_odds.normal(0, 1, 8000), random_odds.normal(2, 1, 800)
