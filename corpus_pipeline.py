@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tariffline.llm.contamination import items_in
 from tariffline.llm.mixing import mixed_documents
-from tariffline.llm.simhash import near_duplicates
+from tariffline.llm.simhash import without_near_duplicates
 from tariffline.llm.token_files import tokenized
 from tariffline.llm.toxicity import toxicity_score, train_toxicity
 from tariffline.session import new_work_dir
@@ -28,8 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest doc_id."""
-    first = near_duplicates(docs).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -180,6 +180,22 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, most: in
     return marked.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns.
+
+    Groups follow from the texts alone, so documents without a doc_id and different
+    texts that share one stay.  The smallest doc_id is kept, NULL last; ties go by text.
+    """
+    marked = kept(documents.select(F.struct("*").alias("document"), simhash(F.col("text")).alias("fp")))
+    order = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", F.xxhash64("document.text"))
+    first = marked.groupBy("fp").agg(F.min_by("document", order).alias("document"))
+    distinct = kept(marked.select("fp").distinct().withColumn("id", F.col("fp")))
+    groups = connected_components(near_links(distinct))
+    return (first.join(groups, first["fp"] == groups["node"], "left")
+            .groupBy(F.coalesce("component", "fp").alias("group"))
+            .agg(F.min_by("document", order).alias("document")).select("document.*"))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint (hexadecimal) and near-duplicate group of every document."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")

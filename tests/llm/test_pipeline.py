@@ -54,6 +54,14 @@ def test_each_stage_keeps_clean_documents(spark, folder):
     assert set(ids(unique)) - set(ids(fit)) == {402} and fit.columns == docs.columns
 
 
+def test_near_duplicates_keep_texts_without_or_with_a_shared_id(spark):
+    texts = [prose(5000 + i, 60) for i in range(4)]
+    rows = [(None, texts[0]), (7, texts[1]), (7, texts[2]), (9, texts[3]), (8, texts[3]), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {tuple(r) for r in found.collect()} == {*rows[:3], rows[4]} and found.count() == 4
+
+
 def test_pipeline_places_each_kept_document(spark, folder):
     rows = sorted(corpus_pipeline.run(spark, folder).collect(), key=lambda r: r["doc_id"])
     at = 0
