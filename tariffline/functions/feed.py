@@ -17,7 +17,8 @@ def _col(c: Column | str) -> Column:
 
 def strip_final_newline(value: Column | str) -> Column:
     """Remove one final ``\\n``; NULL stays NULL."""
-    return F.regexp_replace(_col(value), r"\n\z", "")
+    v = _col(value)
+    return F.when(v.endswith("\n"), F.substring(v, F.lit(1), F.length(v) - 1)).otherwise(v)
 
 
 def split_records(value: Column | str) -> Column:
@@ -26,11 +27,10 @@ def split_records(value: Column | str) -> Column:
     One final newline is ignored.  NULL gives no records, ``''`` one empty
     record, a payload of only ``;`` none; otherwise trailing ``;`` are dropped
     and the rest split at every ``;``, keeping empty records at the start and
-    inside.  A single regex pass removes the final newline and the trailing
-    separators together.
+    inside.  Every step is linear in the payload's length, also on long runs of ``;``.
     """
     v = _col(value)
-    trimmed = F.regexp_replace(v, r";*\n?\z", "")
+    trimmed = F.rtrim(strip_final_newline(v), F.lit(";"))
     empty = F.array().cast("array<string>")
     return (F.when(v.isNull(), empty)
             .when((v == "") | (v == "\n"), F.array(F.lit("")))
@@ -53,9 +53,10 @@ def fields_of(parts: Column) -> tuple[Column, Column, Column]:
     return F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
 
 
-# A plain decimal number with white space at both ends: an optional sign, digits, and
-# optionally a point with decimals, of which the group takes the first three.
-_PRICE_TEXT = r"^\s*+([+-]?[0-9]++(?:\.[0-9]{1,3}+)?+)[0-9]*+\s*+$"
+# A plain decimal number with white space (blank, tab, line feed, vertical tab, form feed,
+# carriage return) at both ends: an optional sign, digits, and optionally a point with
+# decimals, of which the group takes the first three.
+_PRICE_TEXT = r"\A\s*+([+-]?[0-9]++(?:\.[0-9]{1,3}+)?+)[0-9]*+\s*+\z"
 
 
 def price_amount(price: Column | str) -> Column:

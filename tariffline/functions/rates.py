@@ -44,23 +44,28 @@ def seasonal_rate(coefficient: Column | str, draw: Column | str) -> Column:
     return F.floor(scaled).cast("double") / F.lit(100.0)
 
 
-def decode_rate_message(value: Column | str) -> Column:
-    """Struct ``<month INT, rate DOUBLE>`` of a JSON rate message (bytes or text).
+def parse_rate_message(value: Column | str) -> Column:
+    """Array of the rate objects in a message (bytes or text), NULL where it is not JSON.
 
-    A field is NULL when missing, null or of another JSON type; anything that
-    is not exactly one JSON object gives NULL for both: the text is read as the
-    only element of an array, so that text after the object is not ignored.  Non-numeric rate tokens such as
-    ``"NaN"`` are not JSON numbers and decode to NULL.
+    The text is read as the elements of an array, so that text after the first
+    object is not ignored.
     """
     text = _col(value).cast("string")
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{RATE_MESSAGE_SCHEMA}>>",
-                        {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
-    decoded = F.when(F.size(found) == 1, found[0])
-    rate = decoded.getField("rate")
-    return F.struct(
-        decoded.getField("month").alias("month"),
-        F.when(~F.isnan(rate), rate).alias("rate"),
-    )
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{RATE_MESSAGE_SCHEMA}>>",
+                       {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+
+
+def rate_fields(parsed: Column | str) -> tuple[Column, Column]:
+    """``(month, rate)`` of a message parsed by ``parse_rate_message``.
+
+    A field is NULL when missing, null or of another JSON type; a message that is not
+    exactly one JSON object gives NULL for both.  Non-numeric rate tokens such as
+    ``"NaN"`` are not JSON numbers and give NULL.
+    """
+    found = _col(parsed)
+    only = F.when(F.size(found) == 1, F.get(found, 0))
+    rate = only.getField("rate")
+    return only.getField("month").alias("month"), F.when(~F.isnan(rate), rate).alias("rate")
 
 
 def encode_rate_message(month: Column | str, rate: Column | str) -> Column:

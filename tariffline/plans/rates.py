@@ -32,13 +32,15 @@ def load_topic(spark: SparkSession, folder: str, *columns: str, topic: str = RAT
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``month`` and ``rate`` decoded from the JSON ``value``.
+    """Add ``month`` and ``rate`` decoded from the JSON ``value``; batches and streams alike.
 
-    The decode runs inside a one-row ``inline`` generator, so filters on the
-    decoded fields do not make the optimizer parse the JSON a second time.
+    The message is parsed inside a one-row ``inline`` generator, which the optimizer
+    does not look through: both fields, and filters on them, read that one parse.
     """
     others = list(messages.columns)
-    return messages.select(*others, F.inline(F.array(fr.decode_rate_message("value"))))
+    parsed = messages.select(*others, F.inline(F.array(F.struct(
+        fr.parse_rate_message("value").alias("_parsed")))))
+    return parsed.select(*others, *fr.rate_fields("_parsed"))
 
 
 def decoded_messages(spark: SparkSession, folder: str, distinct: bool) -> DataFrame:

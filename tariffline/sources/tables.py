@@ -6,6 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Session setting: number of tasks that parse the texts of a table stored in few splits.
+PARSE_TASKS = "spark.tariffline.parseTasks"
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in ``folder`` (``<folder>/<name>.parquet``)."""
@@ -19,19 +22,20 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the cluster has slots.
+    """Deal a scan out to ``spark.tariffline.parseTasks`` tasks; without that setting, keep its split.
 
-    A Parquet file written as one row group cannot be split, so a small table
-    scans in one task and the CPU-heavy text parsing after it would run on one
-    core.  Large tables have many splits and pass through unchanged.
+    A Parquet file written as one row group cannot be split, so a small table scans in
+    one task and the text parsing after it runs on one core.  Large tables have many
+    splits: leave the setting out, since dealing them out moves every text.
     """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDD keep the scan's own split.
-        return df
-    return df.repartition(slots) if splits < slots else df
+    tasks = parse_tasks(df.sparkSession)
+    return df.repartition(tasks) if tasks else df
+
+
+def parse_tasks(spark: SparkSession) -> int | None:
+    """The session's ``spark.tariffline.parseTasks``, or None."""
+    tasks = spark.conf.get(PARSE_TASKS, None)
+    return int(tasks) if tasks else None
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -2,9 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from tariffline.functions.rates import decode_rate_message
+from tariffline.functions import rates as fr
 from tariffline.sinks.keyed_table import KeyedTable
 from tariffline.sources.streams import FEED_SCHEMA, read_price_feed
 from tariffline.streaming.jobs import _sessions
@@ -37,7 +35,7 @@ def test_only_one_json_object_is_a_message(spark):
              '{"month":6,"rate":1.2} x': (None, None), '{"month":6,"rate":1.2}}': (None, None),
              '{"month":6},{"month":7}': (None, None), '[{"month":6}]': (None, None), "": (None, None)}
     rows = spark.createDataFrame([(k,) for k in cases], "text string")
-    found = rows.select("text", decode_rate_message(F.col("text")).alias("m")).select("text", "m.*").collect()
+    found = rows.select("text", fr.parse_rate_message("text").alias("m")).select("text", *fr.rate_fields("m")).collect()
     assert {r["text"]: (r["month"], r["rate"]) for r in found} == cases
 
 

@@ -1,5 +1,6 @@
 """Column expressions on hand-made edge cases of the feed, the catalogs and the rate messages."""
 
+import time
 from decimal import Decimal
 
 import pytest
@@ -27,6 +28,20 @@ def test_split_records_follows_the_feed_rule(spark):
     assert got == [want for _, want in SPLIT_CASES]
 
 
+def test_split_takes_linear_time_on_runs_of_separators(spark):
+    payload = "x" + ";" * 1_000_000 + "y" + ";" * 1_000_000 + "\n"
+    started = time.monotonic()
+    counts = _one_column(spark, [payload]).select(F.size(ff.split_records("v"))).first()
+    assert counts[0] == 1_000_001
+    assert time.monotonic() - started < 10
+
+
+@pytest.mark.parametrize("text,want", [
+    (" \t70\r\n", 70), ("\u202870", None), ("70\u2028", None), ("70\u0085", None), ("\u008570", None), ("70\n\n", 70)])
+def test_both_ends_of_a_price_have_the_same_white_space(spark, text, want):
+    assert _one_column(spark, [text]).select(ff.price_amount("v")).first()[0] == want
+
+
 PARSE_CASES = [
     ("h1,suite+,120", ("h1", "suite+", "120"), Decimal("120.00"), None),
     ("h1,twin,80,extra", ("h1", "twin", "80"), Decimal("80.00"), None),
@@ -116,7 +131,7 @@ DECODE_CASES = [
 @pytest.mark.parametrize("message,want", DECODE_CASES)
 def test_decode_rate_message(spark, message, want):
     df = spark.createDataFrame([(None if message is None else message.encode(),)], "v binary")
-    row = df.select(fr.decode_rate_message("v").alias("d")).select("d.*").first()
+    row = df.select(fr.parse_rate_message("v").alias("p")).select(*fr.rate_fields("p")).first()
     assert tuple(row) == want
 
 

@@ -19,9 +19,10 @@ doubles = st.floats(allow_nan=False, allow_infinity=False, width=64)
 @given(st.lists(st.tuples(months, doubles), min_size=1, max_size=40))
 def test_rate_message_round_trip(spark, pairs):
     df = spark.createDataFrame(pairs, "month int, rate double")
-    decoded = df.select("month", "rate", fr.decode_rate_message(fr.encode_rate_message("month", "rate")).alias("d"))
-    for row in decoded.collect():
-        assert (row.d.month, row.d.rate) == (row.month, row.rate)
+    parsed = df.select(F.struct("month", "rate").alias("sent"),
+                       fr.parse_rate_message(fr.encode_rate_message("month", "rate")).alias("p"))
+    for row in parsed.select("sent", *fr.rate_fields("p")).collect():
+        assert (row.month, row.rate) == tuple(row.sent)
 
 
 keys = st.sampled_from(["a", "b", "B", " b", "ü"])

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tariffline.plans import rates
 
 T = dt.datetime(2026, 3, 2, 12, 0)
@@ -48,3 +50,11 @@ def test_offset_gaps_cross_blocks_and_ignore_copies(spark):
     gaps = rates.offset_gaps(spark.createDataFrame(offsets, "topic string, partition int, offset long"), block=4)
     assert sorted(tuple(r) for r in gaps.collect()) == [
         ("A", 0, 2, 2, 1), ("a", 0, 5, 6, 2), ("a", 0, 9, 18, 10)]
+
+
+def test_a_message_is_parsed_once(spark):
+    rows = spark.createDataFrame([(0, 1, T, b'{"month":6,"rate":1.5}')],
+                                 "partition int, offset bigint, timestamp timestamp, value binary").repartition(2)
+    stored = rates.decode_messages(rows).where(F.col("month").isNotNull() & F.col("rate").isNotNull())
+    plan = rates.month_summary(stored)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

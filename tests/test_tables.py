@@ -90,11 +90,11 @@ def test_late_payloads_are_dropped_within_one_file(spark, scratch):
 
 
 def test_catalogs_are_compared_by_their_own_hotels(spark):
-    # Made-up rows: h2 has no catalog, but the catalog of h1 lists one of its rooms.
-    catalog = spark.createDataFrame([("h1", 1, "h1", "twin", "80"), ("h1", 2, "h2", "twin", "70")],
+    # Made-up rows: h2 has no catalog, but the catalog of h1 lists one of its rooms, and that of h3 one of h1's.
+    catalog = spark.createDataFrame([("h1", 1, "h1", "twin", "80"), ("h1", 2, "h2", "twin", "70"), ("h3", 5, "h1", "twin", "81")],
                                     "hotel string, row_no int, hotel_id string, room_type string, base_price string")
     paid = spark.createDataFrame([("h1", "twin", 81), ("h2", "twin", 70)], "hotel_id string, room_type string, price int")
-    found = catalogs.catalog_feed_differences(catalog, spark.createDataFrame([("h1",)], "hotel string"), paid)
+    found = catalogs.catalog_feed_differences(catalog, spark.createDataFrame([("h1",), ("h3",)], "hotel string"), paid)
     assert [(r["hotel_id"], r["status"]) for r in found.collect()] == [("h1", "price_differs")]
 
 
