@@ -105,6 +105,13 @@ def _unit(v: np.ndarray) -> np.ndarray:
     return v / np.linalg.norm(v)
 
 
+def _clear(block: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """``block`` without its parts along ``axes``; the second time removes what rounding left."""
+    for _ in range(2):
+        block = block - axes @ (axes.T @ block)
+    return block
+
+
 def leading_components(multiply: Callable[[np.ndarray], np.ndarray], size: int,
                        wanted: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The ``wanted`` largest eigenvalues, falling, and unit eigenvectors, in columns.
@@ -116,32 +123,40 @@ def leading_components(multiply: Callable[[np.ndarray], np.ndarray], size: int,
     width = min(size, BLOCK * wanted)
     low = _lowest(multiply, size, rng) if width < size else 0.0
     block = np.linalg.qr(rng.standard_normal((size, width)))[0]
+    done, axes = np.zeros(0), np.zeros((size, 0))  # certified so far; later steps keep clear of them
     best, stalled = np.inf, 0
     for _ in range(MAX_ROUNDS):
         # Rotate the block to the best directions within it, and judge these.
-        moved = multiply(block)
+        moved = _clear(multiply(block), axes)
         inner = block.T @ moved
         values, turn = np.linalg.eigh((inner + inner.T) / 2)
         values, turn = values[::-1], turn[:, ::-1]
         block, moved = block @ turn, moved @ turn
-        residuals = np.linalg.norm(moved - block * values, axis=0)[:wanted]
-        off = (residuals / np.maximum(values[:wanted], np.finfo(float).tiny)).max()
-        stalled = stalled + 1 if off > best / 2 else 0
-        if off <= CERTIFIED or (stalled >= 2 and residuals.max() <= ACCEPTED * values[0]):
-            return values[:wanted], block[:, :wanted]
-        best = min(best, off)
+        open_ones = wanted - len(done)
+        residuals = np.linalg.norm(moved - block * values, axis=0)[:open_ones]
+        off = residuals / np.maximum(values[:open_ones], np.finfo(float).tiny)
+        stalled = stalled + 1 if off.max() > best / 2 else 0
+        best = min(best, off.max())
+        certified = open_ones if stalled >= 2 and residuals.max() <= ACCEPTED * max([*done, *values]) \
+            else int((np.append(off, np.inf) > CERTIFIED).argmax())
+        if certified:
+            done, axes = np.append(done, values[:certified]), np.hstack([axes, block[:, :certified]])
+            if len(done) == wanted:
+                return done, axes
+            values, block, moved = values[certified:], block[:, certified:], moved[:, certified:]
+            best = np.inf
         # Damp what lies between the lowest eigenvalue and the block's last one.
         centre, half = (values[-1] + low) / 2, (values[-1] - low) / 2
         if half <= 0:
-            block = np.linalg.qr(moved)[0]
+            block = np.linalg.qr(_clear(moved, axes))[0]
             continue
-        lifts = [np.arccosh(max(1.0, (v - centre) / half)) for v in (values[0], values[wanted - 1])]
-        degree = int(np.clip(np.log(MAX_LIFT) / max(lifts[0] - lifts[1], 1e-3), 2, 12))
+        lifts = [np.arccosh(max(1.0, (v - centre) / half)) for v in (values[0], values[wanted - len(done) - 1])]
+        degree = int(np.clip(np.log(MAX_LIFT) / max(lifts[0] - lifts[1], 1e-3), 1, 12))
         before, block = block, (moved - centre * block) / half
         for _ in range(degree - 1):
-            before, block = block, 2 * (multiply(block) - centre * block) / half - before
-        block = np.linalg.qr(block)[0]
-    raise ArithmeticError(f"components not certified: residual {best:.1e}")
+            before, block = block, 2 * (_clear(multiply(block), axes) - centre * block) / half - before
+        block = np.linalg.qr(_clear(block, axes))[0]
+    raise ArithmeticError(f"components not certified: relative residual {best:.1e}")
 
 
 def whiten(embeddings: DataFrame, components: int = COMPONENTS, vector: str = "embedding") -> DataFrame:
