@@ -9,13 +9,13 @@ its ids begin and end.  Shards follow each other in ascending key order.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,6 @@ from tariffline.session import new_work_dir
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_TOKENS = 1 << 21
-# Encoded words that a task remembers.
-CACHED_PIECES = 500_000
 
 _SLOT = np.dtype([("fingerprint", "<u4"), ("length", "<u4"), ("start", "<u8")])
 _SHARDS = pa.schema([
@@ -38,74 +36,50 @@ _SHARDS_DDL = ("part int, shard int, first_key long, last_key long, n_tokens lon
                "keys binary, hash_rows binary, hash_words binary, slots binary, ids binary")
 
 
+# How the byte-level rule splits a text into words.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Such vocabularies write each byte as a visible character: Latin-1's own, and for
+# the others those from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTES = {**{chr(b): b for b in _VISIBLE},
+          **{chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}}
+
+
 class TextEncoder:
     """Encodes whole texts with a byte-level BPE tokenizer file.
 
-    Such a tokenizer merges bytes only inside a word, so every different word is
-    encoded once and then remembered.  A text that holds an added token's string,
-    which may span words, is encoded as a whole.
+    The file's merges are carried out by a faster library that ranks pairs by the ids of
+    what they merge to.  Files with other rules are refused.  A text that holds an added
+    token's string, which may span words, is encoded by the file's own library.
     """
 
     def __init__(self, path: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        rules = json.loads(self._tokenizer.to_str())
+        model, split = rules["model"], rules["pre_tokenizer"] or {}
+        merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+        if (rules["normalizer"] or model["type"] != "BPE" or split.get("type") != "ByteLevel" or not split["use_regex"]
+                or split["add_prefix_space"] or merged != sorted(set(merged))):
+            raise ValueError(f"not a plain byte-level BPE tokenizer: {path}")
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        words = _Encoded(lambda word: np.array(
-            [t.id for t in self._tokenizer.model.tokenize(_as_symbols(word))], self.type).tobytes())
-        self._text = lambda text: b"".join(map(words.__getitem__, _words(text)))
-        self._after_space = _Encoded(lambda piece: self._text(" " + piece))
+        ranks = {bytes(map(_BYTES.__getitem__, word)): i for word, i in model["vocab"].items() if word not in self._added}
+        self._merge = Encoding("merges", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as bytes of ``type``."""
         if any(a in text for a in self._added):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
-        if _WIDE_SPACE.search(text):
-            return self._text(text)
-        first, *rest = text.split(" ")
-        return self._text(first) + b"".join(map(self._after_space.__getitem__, rest))
-
-
-class _Encoded(dict):
-    """Remembers what ``encode`` gives for a piece of text, up to a number of pieces."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        self[piece] = found = self._encode(piece)
-        return found
-
-
-# How byte-level BPE vocabularies split a text into words.
-_WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# A space that does not simply precede a word.
-_WIDE_SPACE = re.compile(r" (?:\s|\Z)")
-# Such vocabularies write each byte as a visible character: Latin-1's own, and for
-# the others those from U+0100 on.
-_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_SYMBOLS = dict(zip((b for b in range(256) if b not in _VISIBLE), range(0x100, 0x200)))
-_SYMBOLS_SPACE = chr(_SYMBOLS[0x20])
-
-
-def _words(text: str) -> list[str]:
-    """The words of a text; most often it is one, or one and a mark after it."""
-    if text[1:].isalpha() and text[0] == " ":
-        return [text]
-    if text[1:-1].isalpha() and text[0] == " " and text[-1] in ".,":
-        return [text[:-1], text[-1]]
-    return _WORDS.findall(text)
+        return np.array(self._merge(text), self.type).tobytes()
 
 
-def _as_symbols(word: str) -> str:
-    if word.isascii() and word.isprintable():
-        return word.replace(" ", _SYMBOLS_SPACE)
-    return word.encode("utf-8", "replace").decode("latin-1").translate(_SYMBOLS)
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file; a worker keeps it for its next tasks."""
+    return TextEncoder(path)
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end: int = END_OF_DOCUMENT) -> None:
@@ -120,7 +94,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end: int = END
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         closing = np.array([end], encoder.type).tobytes()
         part, shard, before = TaskContext.get().partitionId(), 0, 0
         for keys, ids in _shards(batches, encoder, closing):
