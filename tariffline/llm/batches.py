@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,23 @@ def groups(sizes: Sequence[int], limit: int = BUFFER_BYTES) -> Iterator[tuple[in
         yield first, len(sizes)
 
 
+class Remembered(dict):
+    """Results of ``find`` by key.  Each time ``limit`` of them are held, those that were
+    not asked for since the last time are forgotten, so frequent keys stay."""
+
+    def __init__(self, find: Callable, limit: int):
+        super().__init__()
+        self._find, self._limit, self._earlier = find, limit, {}
+
+    def __missing__(self, key):
+        if len(self) >= self._limit:
+            self._earlier = dict(self)
+            self.clear()
+        found = self._earlier.pop(key, None)
+        self[key] = found = self._find(key) if found is None else found
+        return found
+
+
 def is_held_out(doc_id: Column) -> Column:
     """One document in five, by a checksum of its id, is never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

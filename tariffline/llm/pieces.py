@@ -14,7 +14,8 @@ import os
 import re
 import struct
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -22,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffline.llm.batches import Remembered
+
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-# What a task remembers: encoded words of ordinary length, and judged pairs of pieces.
-CACHED_WORDS, WORD_CHARS, CACHED_PAIRS = 500_000, 40, 1_000_000
+# What a worker remembers: encoded words of ordinary length, and judged pairs of pieces.
+CACHED_WORDS, WORD_CHARS, CACHED_PAIRS = 400_000, 40, 500_000
 # Texts that are encoded or decoded before their results leave the task.
 ROWS = 256
 
@@ -89,7 +92,7 @@ class PieceEncoder:
         pieces = read_pieces(self._library.serialized_model_proto())
         self._scores = {text: score for text, score, kind in pieces if kind == NORMAL}
         single = {int(text[1:-1], 16): i for i, (text, _, kind) in enumerate(pieces) if kind == BYTE}
-        self._codes = _Remembered(lambda char: array("i", [single[b] for b in char.encode("utf-8")]).tobytes(), 1 << 20)
+        self._codes = Remembered(lambda char: array("i", [single[b] for b in char.encode("utf-8")]).tobytes(), 1 << 20)
         self._codes.update((text, array("i", [i]).tobytes()) for i, (text, _, kind) in enumerate(pieces) if kind == NORMAL)
         self._found = ahocorasick.Automaton()
         for text in self._scores:
@@ -102,8 +105,8 @@ class PieceEncoder:
         # Where no piece continues over the start of a word, words do not affect each other.
         apart = not any(SPACE in text.lstrip(SPACE) for text in self._scores)
         self._words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+").findall
-        self._fit = _Remembered(lambda pair: self.merged("".join(pair)) == [p for p in pair if p], CACHED_PAIRS)
-        self._known_word = _Remembered(self._word, CACHED_WORDS).__getitem__
+        self._fit = Remembered(lambda pair: self.merged("".join(pair)) == [p for p in pair if p], CACHED_PAIRS)
+        self._known_word = Remembered(self._word, CACHED_WORDS).__getitem__
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as 32-bit integers of this machine."""
@@ -160,18 +163,10 @@ class PieceEncoder:
             piece = shorter
 
 
-class _Remembered(dict):
-    """Results of ``find`` by key, up to a number of them."""
-
-    def __init__(self, find: Callable, limit: int):
-        super().__init__()
-        self._find, self._limit = find, limit
-
-    def __missing__(self, key):
-        if len(self) >= self._limit:
-            self.clear()
-        self[key] = found = self._find(key)
-        return found
+@lru_cache(maxsize=1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of a model file; a worker keeps it, and what it remembers, for its next tasks."""
+    return PieceEncoder(path)
 
 
 def encode_texts(documents: DataFrame, model: str) -> DataFrame:
@@ -181,7 +176,7 @@ def encode_texts(documents: DataFrame, model: str) -> DataFrame:
     left out.  ``model`` is a model file on every executor, or one added with ``addFile``.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 rows = batch.slice(at, ROWS)
@@ -196,7 +191,7 @@ def encode_texts(documents: DataFrame, model: str) -> DataFrame:
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the ``text`` that its ids stand for; NULL ids give an empty text."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 rows = batch.slice(at, ROWS)
