@@ -17,6 +17,8 @@ from tariffline.operators.keyed import latest_by_key, one_per_key
 from tariffline.sources.tables import read_table
 
 RATE_TOPIC = "room-rates"
+# The topic whose deliveries were recorded (``rate_topic_deliveries``).
+LIVE_RATE_TOPIC = "room-rates-live"
 MESSAGE_KEY = ("topic", "partition", "offset")
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
 
@@ -91,6 +93,29 @@ def current_month_rates(spark: SparkSession, folder: str) -> DataFrame:
     return current_rates(stored_messages(spark, folder, distinct=False))
 
 
+def outdated_rates(deliveries: DataFrame) -> DataFrame:
+    """Months whose last written rate is not the one of their newest message.
+
+    ``deliveries`` may repeat messages: a store in which the last write wins then holds
+    an older rate.  Rates that happen to be equal are left out.
+    """
+    decoded = decode_messages(deliveries.select("delivered_at", "delivery_id", *MESSAGE_ORDER, "value"))
+    stored = decoded.where(F.col("month").isNotNull() & F.col("rate").isNotNull())
+    written = F.struct("rate", "delivered_at", "offset")
+    return (stored.groupBy("month").agg(
+        F.max_by(written, F.struct("delivered_at", "delivery_id")).alias("held"),
+        F.max_by(written, F.struct(*MESSAGE_ORDER)).alias("newest"))
+        .where(F.col("held.rate") != F.col("newest.rate"))
+        .select("month", F.col("held.rate").alias("stored_rate"), F.col("held.delivered_at").alias("written_at"),
+                F.col("newest.rate").alias("newest_rate")))
+
+
+def outdated_store_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a replay of the live topic left an older rate in the store."""
+    deliveries = read_table(spark, folder, "rate_topic_deliveries")
+    return outdated_rates(deliveries.where(F.col("topic") == F.lit(LIVE_RATE_TOPIC)))
+
+
 def month_summary(stored: DataFrame) -> DataFrame:
     """Per month: messages, distinct rates, min/max/mean and the current rate."""
     per_rate = stored.groupBy("month", "rate").agg(
@@ -248,6 +273,18 @@ FROM (SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offs
 WHERE "offset" > before + 1
 """
 
+# The same messages and steps for the recorded deliveries, each delivery a row of its own.
+LIVE_MESSAGES_SQL = (TOPIC_MESSAGES_SQL
+                     .replace('SELECT DISTINCT ON (partition, "offset") partition', 'SELECT delivery_id, delivered_at, partition')
+                     .replace('SELECT partition, "offset", "timestamp", value,', 'SELECT delivery_id, delivered_at, partition, "offset", "timestamp",')
+                     .replace("FROM rate_topic WHERE topic = 'room-rates'", "FROM rate_topic_deliveries WHERE topic = 'room-rates-live'"))
+
+OUTDATED_STORE_RATES_SQL = LIVE_MESSAGES_SQL + """
+SELECT month, arg_max(rate, (delivered_at, delivery_id)) AS stored_rate, max(delivered_at) AS written_at,
+       arg_max(rate, ("timestamp", partition, "offset")) AS newest_rate
+FROM stored GROUP BY month HAVING stored_rate <> newest_rate
+"""
+
 RATE_MESSAGE_DECODE_SQL = TOPIC_MESSAGES_SQL + \
     'SELECT partition, "offset", "timestamp", month, rate FROM decoded'
 

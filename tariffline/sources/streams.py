@@ -19,6 +19,8 @@ FEED_SCHEMA = ("payload_id BIGINT, source_host STRING, received_at TIMESTAMP, "
                "sent_at TIMESTAMP, value STRING")
 TOPIC_SCHEMA = ("key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
                 "`timestamp` TIMESTAMP, timestampType INT")
+DELIVERY_SCHEMA = f"delivery_id BIGINT, delivered_at TIMESTAMP, {TOPIC_SCHEMA}"
+CHUNK_SCHEMA = "connection_id BIGINT, seq INT, received_at TIMESTAMP, closed BOOLEAN, data BINARY"
 
 
 def _file_source_path(path: str) -> str:
@@ -67,6 +69,24 @@ def read_price_feed(spark: SparkSession, fmt: str = "table", path: str | None =
     raise ValueError(f"unknown price feed format {fmt!r}")
 
 
+def read_sender_chunks(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pieces of bytes received over connections to senders, in order of arrival, from the table at ``path``."""
+    return _stored_stream(spark, CHUNK_SCHEMA, path, max_files_per_trigger)
+
+
+def read_rate_deliveries(spark: SparkSession, topic: str, path: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """What a broker delivered of one topic, repeats included, from the table at ``path``."""
+    return _stored_stream(spark, DELIVERY_SCHEMA, path, max_files_per_trigger).where(F.col("topic") == F.lit(topic))
+
+
+def _stored_stream(spark: SparkSession, schema: str, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(_file_source_path(path))
+
+
 def read_rate_topic(spark: SparkSession, topic: str, fmt: str = "table", path: str | None = None,
                     options: dict[str, str] | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 INPUT_TABLES = ("feed_payloads", "rate_topic", "catalog_files", "stay_nights",
-                "stored_prices", "stored_rates", "rate_topic_deliveries")
+                "stored_prices", "stored_rates", "rate_topic_deliveries", "sender_chunks")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tariffline.plans import rates
+from tariffline.sources.streams import DELIVERY_SCHEMA
+from tariffline.streaming import jobs
 
 T = dt.datetime(2026, 3, 2, 12, 0)
 STORED = "partition int, offset bigint, timestamp timestamp, month int, rate double"
@@ -58,3 +60,16 @@ def test_a_message_is_parsed_once(spark):
     stored = rates.decode_messages(rows).where(F.col("month").isNotNull() & F.col("rate").isNotNull())
     plan = rates.month_summary(stored)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_a_replay_that_stops_midway_leaves_an_older_rate(spark, scratch):
+    # Made-up deliveries: the broker hands out offsets 1 to 3, then 1 and 2 again.
+    minute = dt.timedelta(minutes=1)
+    sent = [(1, 6, 1.5), (2, 7, 1.6), (3, 6, 2.5), (1, 6, 1.5), (2, 7, 1.6)]
+    rows = [(i, T + i * minute, None, f'{{"month":{m},"rate":{r}}}'.encode(), rates.LIVE_RATE_TOPIC, 0, o, T + o * minute, 0)
+            for i, (o, m, r) in enumerate(sent)]
+    for row in rows:
+        spark.createDataFrame([row], DELIVERY_SCHEMA).write.mode("append").parquet(f"{scratch}/rate_topic_deliveries.parquet")
+    assert {r["month"]: r["rate"] for r in jobs.delivered_rate_ingest(spark, scratch).collect()} == {6: 1.5, 7: 1.6}
+    stale = rates.outdated_store_rates(spark, scratch).collect()
+    assert [(r["month"], r["stored_rate"], r["newest_rate"]) for r in stale] == [(6, 1.5, 2.5)]
