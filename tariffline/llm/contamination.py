@@ -1,9 +1,12 @@
 """Find benchmark items in documents, also where they were edited.
 
-An item with few edits keeps some strings of bytes whole.  Such seeds are looked up at
-every byte of a text, so neither words nor an item's length matter.  Around each seed
-a short and then a longer segment of the item is compared with the text, many at once;
-where both are near, the edit distance of the whole item decides.
+A random walk reads a text step by step; the byte it reads decides whether it moves on
+or reads the same place again.  Two texts with few edits between them so become strings
+that agree in most steps, without any alignment.  Walks begin at every byte of a text and
+of an item; those that agree in all of some sampled steps, their number chosen for the
+item's size, make a candidate.  There a short and then a longer segment of the item is
+compared with the text, many at once; where both are near, the edit distance of the whole
+item decides.  Matches begin and end at the borders of words, where the script has them.
 """
 
 from __future__ import annotations
@@ -20,10 +23,13 @@ from pyspark.sql import functions as F
 from tariffline.llm.batches import groups
 
 LEAST_SIMILARITY = 0.8  # 1 - edits / length of the item
-# Seeds that an item with the most edits, made at random places, still has on average;
-# it has none with a probability of about exp(-SEEDS_LEFT).
-SEEDS_LEFT = 5
-LONGEST_SEED = 12
+# Places of an item with the most edits, made at random, from which a walk still reads no
+# edit, on average; it has none with a probability of about exp(-WALKS_LEFT).
+WALKS_LEFT = 2
+WALK_SIZES = (1, 2, 3, 5, 8, 11)  # bytes
+LONGEST_WALK = WALK_SIZES[-1]
+WALKS = 2               # from each place, with moves and sampled steps of their own
+SAMPLED = 0.8           # share of the steps that must agree
 SEGMENTS = (32, 64)     # bytes of an item that are compared at once, one bit each
 # A segment may have this many times its share of the edits, as they are not spread evenly.
 UNEVEN = 1.6
@@ -32,11 +38,17 @@ SYMBOLS = 32            # that segments tell apart; others only seem more alike
 # Items that one task compares at once; more are compared in several passes.
 ITEMS_AT_ONCE = 20_000
 
-_BYTES_AT_ONCE = 1 << 16
+_BYTES_AT_ONCE = 1 << 14
 _HITS_AT_ONCE = 1 << 19
+_MARGIN = 4             # bytes around a match that tell whether it begins or ends inside a word
 _COMPARED_AT_ONCE = 1 << 13
-_TABLE_BITS = 22
+_TABLE_BITS = 20
 _GAP = bytes(2 * max(SEGMENTS))
+_random = np.random.default_rng(5)
+# Whether each byte moves a walk on, a bit for each step; and the steps that are sampled.
+_MOVES = _random.integers(0, 1 << 32, (WALKS, 256), np.uint32)
+_TAKEN = _random.random((WALKS, 2 * LONGEST_WALK)) < SAMPLED
+_TAKEN[:, :5] = True  # the shortest walks have no steps to spare
 
 
 def normalised(text: str | None) -> bytes:
@@ -49,33 +61,58 @@ def most_edits(size: int, similarity: float) -> int:
     return int((1 - similarity) * size + 1e-9)
 
 
-def seed_size(size: int, similarity: float) -> int:
-    """How long the seeds of an item are.
+def walk_size(size: int, similarity: float) -> int:
+    """How many bytes the walks of an item read, on average.
 
-    Edits cut an item into pieces, of which one is at least as long as their mean:
-    seeds of that length are never all lost.  Longer ones meet fewer other texts and
-    are taken where an item is long enough to keep ``SEEDS_LEFT`` of them.
+    Edits cut an item into pieces, of which one is at least as long as their mean: some
+    walks of that length never meet an edit.  Longer ones agree with fewer other texts
+    and are taken where an item is long enough to keep ``WALKS_LEFT`` of them.
     """
     most = most_edits(size, similarity)
-    seed = min(-(-(size - most) // (most + 1)), LONGEST_SEED)
-    while seed < LONGEST_SEED and size * (1 - similarity) * similarity ** (seed + 1) >= SEEDS_LEFT:
-        seed += 1
-    return max(seed, 1)
+    walk = min(-(-(size - most) // (most + 1)), LONGEST_WALK)
+    while walk < LONGEST_WALK and size * (1 - similarity) * similarity ** (walk + 1) >= WALKS_LEFT:
+        walk += 1
+    return max(size for size in WALK_SIZES if size <= max(walk, 1))
 
 
-def _seeds(data: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of the ascending ``sizes``: a hash of the string at every start."""
-    codes = data.astype(np.uint64) + np.uint64(1)
-    rolling, size = codes, 1
-    for wanted in sizes:
-        while size < wanted:
-            rolling = rolling[:-1] * np.uint64(0x100000001B3) + codes[size:]
-            size += 1
-        yield wanted, rolling * np.uint64(0x9E3779B97F4A7C15)
+def walk_keys(data: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each walk and each of the ascending ``sizes``: a key of the sampled steps from every start.
 
-
-def edit_distance_within(item: bytes, text: bytes) -> int:
-    """The fewest edits that turn ``item`` into some part of ``text``.
+    Steps are counted from the last: what a walk reads from a place is this byte and what
+    a walk with a step less reads from the same place or the next.  So long walks are made
+    of shorter ones, for all starts at once.
+    """
+    codes = data.astype(np.uint32) + np.uint32(1)
+    keys, part, one = np.zeros(len(data) + 1, np.uint32), np.empty(len(data), np.uint32), np.uint32(1)
+    here, after = keys[:-1], keys[1:]
+    for number, (moves, taken) in enumerate(zip(_MOVES, _TAKEN)):
+        keys[:] = number
+        bits = moves[data]
+        for step in range(2 * sizes[-1] - 1):
+            # here = after where the byte moves the walk on
+            np.subtract(after, here, out=part)
+            part *= bits & one
+            here += part
+            bits >>= one
+            if taken[step]:
+                here *= np.uint32(0x01000193)
+                here += codes
+            if step % 2 == 0 and step // 2 + 1 in sizes:
+                yield step // 2 + 1, here * np.uint32(0x9E3779B1)
+
+
+def walk_reach(data: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """For each walk: how many bytes it reads from every start."""
+    for moves in _MOVES:
+        reach = np.ones(len(data) + 1, np.int64)
+        for step in range(1, 2 * size - 1):
+            reach[:-1] = np.where(moves[data] >> np.uint32(step) & np.uint32(1), reach[1:] + 1, reach[:-1])
+        yield reach[:-1]
+
+
+def _edits(item: bytes, text: bytes, from_start: bool = False) -> Iterator[int]:
+    """After each byte of ``text``: the fewest edits between ``item`` and a part that ends
+    there, or the part from the start of ``text``.
 
     A column of the edit table is kept as bits that say where it grows and where it
     falls, so a byte of text costs a few operations on whole integers.
@@ -86,15 +123,39 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     for i, c in enumerate(item):
         places[c] |= 1 << i
     grows, falls, score = full, 0, size
-    best = score
     for c in text:
         equal = places.get(c, 0)
         through = (((equal & grows) + grows) ^ grows) | equal | falls
         up, down = falls | ~(through | grows) & full, grows & through
         score += bool(up & last) - bool(down & last)
-        up, down = up << 1 & full, down << 1 & full
+        up, down = (up << 1 | from_start) & full, down << 1 & full
         grows, falls = down | ~(through | up) & full, up & through
-        best = min(best, score)
+        yield score
+
+
+def edit_distance_within(item: bytes, text: bytes) -> int:
+    """The fewest edits that turn ``item`` into some part of ``text``."""
+    return min(_edits(item, text), default=len(item)) if text else len(item)
+
+
+def edits_between_borders(item: bytes, text: bytes) -> int:
+    """The same for parts of ``text`` that neither begin nor end inside a word.
+
+    Letters of scripts that are written without spaces are no part of words.
+    """
+    inside, word = [], False
+    for c in text:
+        if c < 0x80:
+            word = chr(c).isalnum()
+        elif c >= 0xC0:  # the first byte of a character; those from U+0800 on have three or more
+            word = c < 0xE0
+        inside.append(word)
+    border = [True, *(not (one and other) for one, other in zip(inside, inside[1:])), True]
+    best = len(item)
+    for end, edits in enumerate(_edits(item, text), 1):
+        if edits < best and border[end]:
+            before = text[max(end - 2 * len(item), 0):end][::-1]
+            best = min([best, *(n for i, n in enumerate(_edits(item[::-1], before, True), 1) if border[end - i])])
     return best
 
 
@@ -169,20 +230,22 @@ class ItemFinder:
         self.similarity = similarity
         self.items = [(i, t) for i, t in ((i, normalised(t)) for i, t in items) if t]
         self.short, self.long = (_Segments([t for _, t in self.items], similarity, n) for n in SEGMENTS)
-        seeds = defaultdict(list)
+        walks = defaultdict(list)
         for number, (_, text) in enumerate(self.items):
-            (seed, keys), = _seeds(np.frombuffer(text, np.uint8), [seed_size(len(text), similarity)])
-            at = np.arange(len(keys))
-            owners = self.short.nearest(np.full(len(keys), number), at + seed // 2)
-            seeds[seed].append((keys, owners, at - self.short.starts[owners]))
+            size = walk_size(len(text), similarity)
+            data = np.frombuffer(text, np.uint8)
+            for (_, keys), reach in zip(walk_keys(data, [size]), walk_reach(data, size)):
+                at = np.flatnonzero(np.arange(len(text)) + reach <= len(text))
+                owners = self.short.nearest(np.full(len(at), number), at + size // 2)
+                walks[size].append((keys[at], owners, at - self.short.starts[owners]))
         self.known = np.zeros(1 << _TABLE_BITS, bool)
-        self.seeds = {}
-        for seed, parts in sorted(seeds.items()):
+        self.walks = {}
+        for size, parts in sorted(walks.items()):
             keys, owners, offsets = (np.concatenate(x) for x in zip(*parts))
             order = np.argsort(keys, kind="stable")
             distinct, first = np.unique(keys[order], return_index=True)
-            self.known[distinct >> np.uint64(64 - _TABLE_BITS)] = True
-            self.seeds[seed] = (distinct, np.append(first, len(keys)), owners[order].astype(np.int32),
+            self.known[distinct >> np.uint32(32 - _TABLE_BITS)] = True
+            self.walks[size] = (distinct, np.append(first, len(keys)), owners[order].astype(np.int32),
                                 offsets[order].astype(np.int32))
 
     def find(self, texts: Sequence[str | None]) -> list[list[tuple[int, int]]]:
@@ -210,8 +273,8 @@ class ItemFinder:
                 best = edits.get((text, item_id), most + 1)
                 if best == 0:
                     break
-                distance = edit_distance_within(item, data[text][max(low - most, 0):high + PLACE + len(item) + most])
-                if distance < best:
+                part = data[text][max(low - most - _MARGIN, 0):high + PLACE + len(item) + most + _MARGIN]
+                if edit_distance_within(item, part) < best and (distance := edits_between_borders(item, part)) < best:
                     edits[text, item_id] = distance
         found: list[list[tuple[int, int]]] = [[] for _ in data]
         for (text, item_id), distance in sorted(edits.items()):
@@ -219,13 +282,14 @@ class ItemFinder:
         return found
 
     def _hits(self, joined: np.ndarray) -> Iterator[np.ndarray]:
-        """Short segments that share a seed with the text, and where they would start,
-        as one number: the segment and, in the last 36 bits, the place."""
+        """Short segments from which a walk agrees with the text's, and where they would
+        start, as one number: the segment and, in the last 36 bits, the place."""
         for begin in range(0, len(joined), _BYTES_AT_ONCE):
-            part = joined[begin:begin + _BYTES_AT_ONCE + LONGEST_SEED - 1]
-            for seed, hashes in _seeds(part, list(self.seeds)):
-                keys, first, owners, offsets = self.seeds[seed]
-                at = np.flatnonzero(self.known[hashes >> np.uint64(64 - _TABLE_BITS)])
+            part = joined[begin:begin + _BYTES_AT_ONCE + 2 * LONGEST_WALK]
+            for size, hashes in walk_keys(part, list(self.walks)):
+                hashes = hashes[:_BYTES_AT_ONCE]
+                keys, first, owners, offsets = self.walks[size]
+                at = np.flatnonzero(self.known[hashes >> np.uint32(32 - _TABLE_BITS)])
                 key = np.minimum(np.searchsorted(keys, hashes[at]), len(keys) - 1)
                 same = keys[key] == hashes[at]
                 at, key = at[same], key[same]

@@ -208,7 +208,33 @@ def test_short_quoted_and_unspaced_items_are_found():
              for before, after in (("", ""), ("Quiet ", " under."), ('Quiet ("', '") under'), ("昨天我们看到", "在雨中"))]
     found = [[pair for pair in row if pair[0] != 4] for row in finder.find(texts)]
     assert found == [[(i, 0)] for i in range(4) for _ in range(4)]
-    assert finder.find(["axe", "y"]) == [[(4, 0)], []]
+    assert finder.find(["an x, e", "(x)", "七x座", "axe", "éx", "x1", "y"]) == [[(4, 0)]] * 3 + [[]] * 4
+
+
+def test_items_inside_words_are_not_found():
+    finder = contamination.ItemFinder([(1, "yes"), (2, "the cat"), (3, "seven lamps under")])
+    assert finder.find(["eyes and yesterday", "bathe cats", "seven lamps underneath", "Yes: the CAT.", "seven lamp under"]) == [
+        [], [], [], [(1, 0), (2, 0)], [(3, 1)]]
+
+
+def test_border_distance_equals_a_plain_one():
+    def plain(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(8)
+    for _ in range(300):
+        item, text = ("".join(rng.choices("ab ", k=n)).encode() for n in (rng.randrange(1, 6), rng.randrange(0, 14)))
+        best = min(plain(item, text[i:j]) for i in range(len(text) + 1) for j in range(i, len(text) + 1))
+        assert contamination.edit_distance_within(item, text) == best
+        text = text.replace(b"b", "é".encode())
+        free = [k for k in range(len(text) + 1) if k in (0, len(text)) or b" " in text[k - 1:k + 1]]
+        assert contamination.edits_between_borders(item, text) == min(
+            [len(item), *(plain(item, text[i:j]) for i in free for j in free if i < j)])
 
 
 @pytest.mark.parametrize("size", [30, 80, 230])
