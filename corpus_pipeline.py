@@ -21,29 +21,46 @@ TOXIC_FROM = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that the toxicity model, learned from ``labels``, does not reject."""
+    """Keep documents that the toxicity model, learned from ``labels``, does not reject.
+
+    NULL texts are scored like empty ones; repeated rows each stay or go.
+    """
     score = toxicity_score(spark, train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet")))
     return docs.where(score("text") < TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest doc_id."""
+    """Keep one document of each near-duplicate group: the one with the smallest doc_id.
+
+    NULL and empty texts are one group.  Different texts stay, also without a doc_id or
+    with a shared one.
+    """
     return without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that hold no item of ``benchmark``."""
+    """Keep documents that hold no item of ``benchmark``.
+
+    NULL and empty texts hold none; items without an id or text are ignored.
+    """
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return docs.where(F.size(items_in(benchmark, F.col("text"))) == 0)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their token shares."""
+    """Sample documents so that sources, languages and topics meet their token shares.
+
+    NULL sources and languages are categories of their own; NULL texts count as one token.
+    """
     return mixed_documents(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the documents as token ids; return where each one lies and its checksum."""
+    """Write the documents as token ids; return where each one lies and its checksum.
+
+    NULL texts are empty.  Documents without a doc_id have no key and are left out; those
+    that share one are all written, and the row returned leads to the first.
+    """
     return tokenized(docs)
 
 
