@@ -5,7 +5,7 @@ to its own ``batch=<id>`` folder, already reduced to one row per key, and a
 retried batch overwrites only its own folder, so replaying a batch changes
 nothing.  Reads reduce all batches to the latest row per key by the table's
 explicit order columns; the result therefore does not depend on batch sizes,
-batch order or repeats.  ``fold`` commits the table so far, and reads start
+batch order or repeats.  ``fold`` merges batches into hash buckets, and reads start
 from the newest fold, so read cost does not grow with the stream's length.
 
 ``SnapshotTable`` holds a whole table per version.  A new version is written to
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tariffline.operators.keyed import latest_by_key
+from tariffline.sinks.folds import BucketFolds
 
 
 @dataclass(frozen=True)
@@ -57,26 +58,31 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(self._batch_dir(self.rejects_path, batch_id))
 
     @property
-    def _folds(self) -> "SnapshotTable":
-        return SnapshotTable(self.path.rstrip("/") + "_folds")
+    def folds(self) -> BucketFolds:
+        return BucketFolds(self.path.rstrip("/") + "_folds", self.keys, self.order_by, self.values)
 
     def fold(self, spark: SparkSession, upto: int) -> None:
-        """Commit the current table as a fold of every batch up to ``upto``.
+        """Fold the batches after the last fold, up to ``upto``, into hash buckets.
 
-        Reads then start from the newest fold and only scan later batch
-        folders (partition pruning on ``batch``), so their cost stays bounded
-        however long the stream runs.  Nothing is deleted.
+        Reads then take the folded rows and only scan later batch folders (partition
+        pruning on ``batch``), so their cost stays bounded however long the stream runs.
+        Only buckets that the new batches touch are read and written.  Nothing is deleted.
         """
-        self._folds.publish(spark, self.read(spark), upto)
+        last = self.folds.newest(spark)
+        new = F.col("batch") <= upto
+        if last:
+            new &= F.col("batch") > last.upto
+        self.folds.add(spark.read.parquet(self.path).where(new).drop("batch"), upto)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: one row per key, the latest by ``order_by``."""
         rows = spark.read.parquet(self.path)
-        if self._folds.committed_version(spark) is not None:
-            later = rows.where(F.col("batch") > F.lit(self._folds.committed_upto(spark))).drop("batch")
-            rows = later.unionByName(self._folds.read(spark).select(*later.columns))
-        else:
-            rows = rows.drop("batch")
+        last = self.folds.newest(spark)
+        if last:
+            rows = rows.where(F.col("batch") > last.upto)
+        rows = rows.drop("batch")
+        if last and last.runs:
+            rows = rows.unionByName(self.folds.read(spark, last.runs).select(*rows.columns))
         return latest_by_key(rows, self.keys, self.order_by, self.values)
 
     def read_rejects(self, spark: SparkSession, unique_by: Sequence[str] | None = None) -> DataFrame:
@@ -105,20 +111,12 @@ class SnapshotTable:
             return None
         return None if row is None else row[0]
 
-    def committed_upto(self, spark: SparkSession) -> int | None:
-        """The ``upto`` that the latest version was published with."""
-        return spark.read.parquet(self._log).agg(F.max_by("upto", "version")).first()[0]
-
-    def publish(self, spark: SparkSession, table: DataFrame, upto: int | None = None) -> int:
-        """Write ``table`` as the next version, then commit it; returns the version.
-
-        ``upto`` is kept in the commit log: the last batch that the version includes,
-        also when the version has no rows.
-        """
+    def publish(self, spark: SparkSession, table: DataFrame) -> int:
+        """Write ``table`` as the next version, then commit it; returns the version."""
         current = self.committed_version(spark)
         version = 0 if current is None else current + 1
         table.write.mode("overwrite").parquet(os.path.join(self.path, f"v={version}"))
-        (spark.createDataFrame([(version, upto)], "version INT, upto BIGINT")
+        (spark.createDataFrame([(version,)], "version INT")
          .coalesce(1).write.mode("append").parquet(self._log))
         return version
 
