@@ -44,6 +44,16 @@ def seasonal_rate(coefficient: Column | str, draw: Column | str) -> Column:
     return F.floor(scaled).cast("double") / F.lit(100.0)
 
 
+def uniform_draw(seed: int, *keys: Column | str) -> Column:
+    """A uniform number in [0, 1) that depends on ``seed`` and the row's ``keys`` alone.
+
+    The same row gets the same draw in every retry, partition and run; other seeds give
+    independent draws.  The top 53 bits of a 64-bit hash fill the double's fraction.
+    """
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), *keys), 11)
+    return bits.cast("double") * F.lit(2.0 ** -53)
+
+
 def parse_rate_message(value: Column | str) -> Column:
     """Array of the rate objects in a message (bytes or text), NULL where it is not JSON.
 
