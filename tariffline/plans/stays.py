@@ -205,7 +205,7 @@ FROM rated WHERE month IS NOT NULL GROUP BY month, coefficient
 """
 
 # Stays with the latest valid price received at or before booking.
-_STAY_PRICES_SQL = prices_plan.FEED_RECORDS_SQL.rstrip() + """,
+STAY_PRICES_SQL = prices_plan.FEED_RECORDS_SQL.rstrip() + """,
 stays AS (
   SELECT DISTINCT ON (stay_id) * FROM stay_nights
 ), rated AS (
@@ -223,12 +223,12 @@ stays AS (
 )
 """
 
-STAY_QUOTES_SQL = _STAY_PRICES_SQL + """
+STAY_QUOTES_SQL = STAY_PRICES_SQL + """
 SELECT stay_id, hotel_id, room_type, stay_date, price, rate, CAST(price AS DOUBLE) * rate AS quote
 FROM stay_prices WHERE price IS NOT NULL AND rate IS NOT NULL
 """
 
-UNPRICED_STAYS_SQL = _STAY_PRICES_SQL + """
+UNPRICED_STAYS_SQL = STAY_PRICES_SQL + """
 SELECT stay_id, hotel_id, room_type,
        CASE WHEN room_type IS NULL THEN 'no_room'
             WHEN NOT EXISTS (SELECT 1 FROM valid v WHERE v.hotel_id = s.hotel_id
