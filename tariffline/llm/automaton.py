@@ -1,16 +1,20 @@
-"""One deterministic automaton for many byte patterns.
+"""Deterministic automata for many byte patterns.
 
 Patterns are written in a small part of the usual regular expression syntax:
 literals, escapes (also ``\\xHH``), classes, groups, ``|``, ``?``, ``*``, ``+``,
-``{n}`` and ``{n,}``.  All of them are compiled together by subset construction,
-the result is minimised, and one pass over the bytes of a text then tells which
-patterns occur in it anywhere.
+``{n}`` and ``{n,}``.  All of them are compiled together by subset construction, and the
+result is minimised.
+
+``StartScan`` reads a text once, backwards, and tells where matches of any pattern start.
+``LongestMatch`` then reads on from such a start to the end of the longest match there.
+Together they give leftmost, longest matches without trying each place or pattern.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from operator import length_hint
 
 
 class _Positions:
@@ -18,13 +22,25 @@ class _Positions:
 
     def __init__(self) -> None:
         self.empty: list[list[int]] = []
-        self.step: list[tuple[frozenset[int], int] | None] = []
+        self.step: list[list[tuple[frozenset[int], int]]] = []
 
     def state(self) -> int:
         self.empty.append([])
-        self.step.append(None)
+        self.step.append([])
         return len(self.empty) - 1
 
+    def backwards(self) -> _Positions:
+        """The same states with every step turned round."""
+        turned = _Positions()
+        for _ in self.empty:
+            turned.state()
+        for s, (empty, steps) in enumerate(zip(self.empty, self.step)):
+            for t in empty:
+                turned.empty[t].append(s)
+            for chars, t in steps:
+                turned.step[t].append((chars, s))
+        return turned
+
 
 class _Pattern:
     """Adds one pattern to the positions, piece by piece from left to right."""
@@ -101,7 +117,7 @@ class _Pattern:
             return end
         chars = self.members() if self.peek() == "[" else frozenset([self.byte()])
         end = self.nfa.state()
-        self.nfa.step[start] = (chars, end)
+        self.nfa.step[start].append((chars, end))
         return end
 
     def members(self) -> frozenset[int]:
@@ -128,31 +144,61 @@ class _Pattern:
         return sign.encode("latin-1")[0]
 
 
-class Automaton:
-    """Finds which of several patterns occur in a text."""
+class StartScan:
+    """Finds where matches of several patterns start."""
 
     def __init__(self, patterns: Sequence[str]):
-        nfa = _Positions()
-        start = nfa.state()
-        ends = {_Pattern(p, nfa).add(start): 1 << i for i, p in enumerate(patterns)}
-        table, found = _determinised(nfa, start, ends)
-        table, found = _minimised(table, found)
+        nfa, starts, ends = _Positions(), {}, []
+        for i, pattern in enumerate(patterns):
+            start = nfa.state()
+            starts[start] = 1 << i
+            ends.append(_Pattern(pattern, nfa).add(start))
+        turned = nfa.backwards()
+        first = turned.state()
+        turned.empty[first] += ends
+        table, found = _minimised(*_determinised(turned, first, starts, anywhere=True))
         self.states = len(table)
         self._rows = _linked(table, found)
 
-    def patterns_in(self, data: bytes) -> int:
-        """Bit i is set if pattern i occurs in ``data``."""
-        found, row, at = 0, self._rows, iter(data)
+    def starts_in(self, data: bytes) -> list[tuple[int, int]]:
+        """``(place, bits)`` in order: bit i is set if a match of pattern i starts there."""
+        starts, row, at = [], self._rows, reversed(data)
         while True:
             c = 0
             try:
                 for c in at:
                     row = row[c]
-            except TypeError:  # the last step ended a match, and c came after it
-                found |= row.found
+            except TypeError:  # the last step reached a start, and c came after it
+                starts.append((length_hint(at) + 1, row.found))
                 row = row.row[c]
                 continue
-            return found | row.found if isinstance(row, _Match) else found
+            if isinstance(row, _Match):
+                starts.append((0, row.found))
+            return starts[::-1]
+
+
+class LongestMatch:
+    """Finds how far matches of several patterns reach from a given start."""
+
+    def __init__(self, patterns: Sequence[str]):
+        nfa = _Positions()
+        start = nfa.state()
+        ends = {_Pattern(p, nfa).add(start): 1 << i for i, p in enumerate(patterns)}
+        self._table, self._found = _minimised(*_determinised(nfa, start, ends, anywhere=False))
+        self.states = len(self._table)
+        self._stuck = {s for s, row in enumerate(self._table) if not self._found[s] and set(row) == {s}}
+
+    def end(self, data: bytes, start: int, pattern: int) -> tuple[int, int]:
+        """``(end, bits)`` of the longest match of ``pattern`` from ``start``, ``start`` itself
+        if there is none; the bits tell which patterns match up to that end."""
+        state, end, bits = 0, start, 0
+        for at in range(start, len(data)):
+            state = self._table[state][data[at]]
+            if self._found[state] >> pattern & 1:
+                end, bits = at + 1, self._found[state]
+            elif state in self._stuck:
+                break
+        return end, bits
 
 
 class _Match:
@@ -164,8 +210,9 @@ class _Match:
         self.found, self.row = found, row
 
 
-def _determinised(nfa: _Positions, start: int, ends: dict[int, int]) -> tuple[list[list[int]], list[int]]:
-    """Subset construction; a pattern may begin at every byte."""
+def _determinised(nfa: _Positions, start: int, ends: dict[int, int],
+                  anywhere: bool) -> tuple[list[list[int]], list[int]]:
+    """Subset construction; with ``anywhere`` a pattern may begin at every byte."""
 
     def closed(states: set[int]) -> frozenset[int]:
         todo, seen = list(states), set(states)
@@ -176,20 +223,22 @@ def _determinised(nfa: _Positions, start: int, ends: dict[int, int]) -> tuple[li
                     todo.append(s)
         return frozenset(s for s in seen if nfa.step[s] or s in ends)
 
-    first = closed({start})
-    number, table, found = {first: 0}, [], []
-    for subset in (queue := [first]):
+    again = {start} if anywhere else set()
+    first, idle = closed({start}), closed(again)
+    queue = list(dict.fromkeys([first, idle]))
+    number, table, found = {subset: i for i, subset in enumerate(queue)}, [], []
+    for subset in queue:
         found.append(sum({ends[s] for s in subset if s in ends}))
         targets: dict[int, set[int]] = defaultdict(set)
         for s in subset:
-            if nfa.step[s]:
-                for c in nfa.step[s][0]:
-                    targets[c].add(nfa.step[s][1])
-        row, known = [0] * 256, {}
+            for chars, to in nfa.step[s]:
+                for c in chars:
+                    targets[c].add(to)
+        row, known = [number[idle]] * 256, {}
         for c, to in targets.items():
             key = frozenset(to)
             if key not in known:
-                known[key] = closed(to | {start})
+                known[key] = closed(to | again)
                 if known[key] not in number:
                     number[known[key]] = len(queue)
                     queue.append(known[key])

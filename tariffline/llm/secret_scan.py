@@ -1,13 +1,11 @@
 """Find credentials in texts.
 
-The detection patterns of all rules are one automaton that reads each text once.
-Only where it reports a rule does that rule's expression read the text again,
-for the exact spans.
+The openings of all rules are one automaton, which reads each text once and reports where
+a secret may start.  From there a second one, of all rules in full, reads to the secret's end.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -16,24 +14,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffline.llm.automaton import Automaton
+from tariffline.llm.automaton import LongestMatch, StartScan
 
 
 @dataclass(frozen=True)
 class SecretRule:
-    """``finds`` matches a secret's whole extent, leftmost and not overlapping;
-    ``least`` is the length that its ``group`` must have.  ``signals`` matches
-    inside every text that holds such a secret."""
+    """``finds`` matches a secret's whole extent, leftmost, longest and not overlapping.
+
+    A match counts only if ``keeps`` matches the same extent; others still take up their
+    place.  ``opens`` matches at the start of everything that ``keeps`` does, and of all
+    that ``finds`` could overlap it with.
+    """
 
     kind: str
+    opens: str
     finds: str
-    least: int
-    signals: str
-    group: int = 0
-
-    def spans(self, text: str) -> list[tuple[int, int, str]]:
-        return [(*m.span(), self.kind) for m in re.finditer(self.finds, text, re.ASCII)
-                if len(m[self.group]) >= self.least]
+    keeps: str
 
 
 def _either_case(word: str) -> str:
@@ -41,39 +37,53 @@ def _either_case(word: str) -> str:
 
 
 _NAMES = _either_case("(password|passwd|secret|token|api_?key)")
-_VALUE = "[A-Za-z0-9+/_.=-]"
+_ASSIGNED = rf"""{_NAMES}["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
+
 # A private key up to its END line, or without one to the end of its base64 lines.
 # Line ends may be written as escapes.
-_KEY = (r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----(?:(?:(?!-----)[A-Za-z0-9+/=:,\s\\\"'-])*-----END \1PRIVATE KEY-----"
-        r"|(?:\s*(?:Proc-Type|DEK-Info): [^\n]*)*(?:(?:\s|\\[rn])+[A-Za-z0-9+/]{16,}={0,2})*"
-        r"(?:(?:\s|\\[rn])+[A-Za-z0-9+/]+={1,2})?)")
+_BEGIN, _END = (rf"-----{word} [A-Z ]*PRIVATE KEY-----" for word in ("BEGIN", "END"))
+_SPACE = r"[\x20\x09-\x0d]"
+_LINE_END = rf"(?:{_SPACE}|\\[rn])+"
+_KEY = (rf"""{_BEGIN}(?:(?:-?-?-?-?[A-Za-z0-9+/=:,\x20\x09-\x0d\\"'])*{_END}"""
+        rf"|(?:{_SPACE}*(?:Proc-Type|DEK-Info): [\x00-\x09\x0b-\xff]*)*(?:{_LINE_END}[A-Za-z0-9+/]{{16,}}=?=?)*"
+        rf"(?:{_LINE_END}[A-Za-z0-9+/]+==?)?)")
 
 # Kinds in the order in which spans with the same start are listed.
 RULES = (
-    SecretRule("assign", rf"""{_NAMES}["']?\x20*[:=]\x20*["']?({_VALUE}+)""", 8,
-               rf"""{_NAMES}["']?\x20*[:=]\x20*["']?{_VALUE}""", group=2),
-    SecretRule("access", r"AKIA[A-Z0-9]+", 16, r"AKIA[A-Z0-9]"),
-    SecretRule("hex", r"[0-9a-f]+", 32, r"[0-9a-f]{32}"),
-    SecretRule("pem", _KEY, 0, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    SecretRule("github", r"gh[pousr]_[A-Za-z0-9]+", 40, r"gh[pousr]_[A-Za-z0-9]"),
-    SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20, r"xox[abprs]-[A-Za-z0-9-]"),
+    SecretRule("assign", _ASSIGNED, _ASSIGNED + "+", _ASSIGNED + "{8,}"),
+    SecretRule("access", r"AKIA[A-Z0-9]", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{12,}"),
+    SecretRule("hex", r"[0-9a-f]{32}", r"[0-9a-f]+", r"[0-9a-f]{32,}"),
+    SecretRule("pem", _BEGIN, _KEY, _KEY),
+    SecretRule("github", r"gh[pousr]_[A-Za-z0-9]", r"gh[pousr]_[A-Za-z0-9]+", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]", r"xox[abprs]-[A-Za-z0-9-]+", r"xox[abprs]-[A-Za-z0-9-]{15,}"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
 
 @cache
-def _automaton(rules: tuple[SecretRule, ...]) -> Automaton:
-    return Automaton([r.signals for r in rules])
+def _automata(rules: tuple[SecretRule, ...]) -> tuple[StartScan, LongestMatch]:
+    return StartScan([r.opens for r in rules]), LongestMatch([r.finds for r in rules] + [r.keeps for r in rules])
 
 
 def secrets_in(text: str | None, rules: tuple[SecretRule, ...] = RULES) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret by start, in code points; the end is exclusive."""
-    found = _automaton(rules).patterns_in((text or "").encode("utf-8", "replace"))
-    if not found:
-        return []
-    spans = [(start, i, end, kind) for i, rule in enumerate(rules) if found >> i & 1
-             for start, end, kind in rule.spans(text)]
-    return [(start, end, kind) for start, _, end, kind in sorted(spans)]
+    scan, longest = _automata(rules)
+    data = (text or "").encode("utf-8", "replace")
+    spans, free = [], [0] * len(rules)
+    for start, opened in scan.starts_in(data):
+        for i in range(len(rules)):
+            if opened >> i & 1 and start >= free[i]:
+                free[i], matched = longest.end(data, start, i)
+                if matched >> len(rules) + i & 1:
+                    spans.append((start, free[i], rules[i].kind))
+    if len(data) == len(text or ""):
+        return spans
+    # Places in the bytes become places in the text, from one secret to the next.
+    places, at, chars = {}, 0, 0
+    for place in sorted({p for start, end, _ in spans for p in (start, end)}):
+        chars += len(data[at:place].decode("utf-8"))
+        places[place], at = chars, place
+    return [(places[start], places[end], kind) for start, end, kind in spans]
 
 
 def find_secrets(text: Column, rules: Sequence[SecretRule] = RULES) -> Column:
