@@ -23,7 +23,8 @@ from tariffline.session import new_work_dir
 from tariffline.sinks.keyed_table import KeyedTable
 from tariffline.sources.streams import read_sender_chunks
 from tariffline.sources.tables import table_path
-from tariffline.streaming.jobs import PROCESSING_TRIGGER, ROOM_KEY, TO_END, run_to_end, start_query, store_prices
+from tariffline.streaming.jobs import (PROCESSING_TRIGGER, ROOM_KEY, TO_END, rocksdb_state, run_to_end, start_query,
+                                        store_prices)
 
 # A connection without a piece for longer than this is broken.
 DEFAULT_SILENCE = "30 minutes"
@@ -121,7 +122,8 @@ def ingest_connections(chunks: DataFrame, prices: KeyedTable, broken: KeyedTable
         finally:
             batch.unpersist()
 
-    return start_query(connection_payloads(chunks, silence), checkpoint, trigger, name="connection_ingest", batch_fn=write)
+    with rocksdb_state(chunks.sparkSession):
+        return start_query(connection_payloads(chunks, silence), checkpoint, trigger, name="connection_ingest", batch_fn=write)
 
 
 def _ingested(spark: SparkSession, folder: str) -> tuple[KeyedTable, KeyedTable]:

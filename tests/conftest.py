@@ -29,6 +29,17 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session with Spark's own default state store, as any caller may have."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    return session
+
+
 @pytest.fixture
 def scratch(tmp_path):
     """A new folder for one test's files."""
