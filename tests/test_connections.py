@@ -7,7 +7,8 @@ import pytest
 
 from tariffline.plans.tables import price_table
 from tariffline.sources.streams import CHUNK_SCHEMA, read_sender_chunks
-from tariffline.streaming.connections import broken_connections, broken_table, ingest_connections
+from tariffline.streaming.connections import (broken_connections, broken_table, connection_price_ingest,
+                                              ingest_connections)
 from tariffline.streaming.jobs import TO_END, run_to_end
 
 START = dt.datetime(2026, 3, 2, 8)
@@ -66,3 +67,10 @@ def test_any_batching_gives_the_same_prices_and_reports(spark, scratch, cuts, re
 def test_broken_connections_are_found_with_any_state_store(plain_session, scratch):
     plain_session.createDataFrame(recording(), CHUNK_SCHEMA).coalesce(1).write.parquet(f"{scratch}/sender_chunks.parquet")
     assert {r["connection_id"] for r in broken_connections(plain_session, scratch).collect()} == {2, 3}
+
+
+def test_connections_are_priced_with_any_state_store(plain_session, scratch):
+    plain_session.createDataFrame(recording(), CHUNK_SCHEMA).coalesce(1).write.parquet(f"{scratch}/sender_chunks.parquet")
+    prices = connection_price_ingest(plain_session, scratch).collect()
+    assert {(r["hotel_id"], r["room_type"]): float(r["price"]) for r in prices} == {
+        ("h1", "søvn"): 80, ("h1", "twin"): 75, ("h4", "twin"): 20}
