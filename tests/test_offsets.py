@@ -5,8 +5,9 @@ import random
 
 import pytest
 
+from tariffline.plans.rates import RATE_TOPIC
 from tariffline.sources.streams import TOPIC_SCHEMA, read_rate_topic
-from tariffline.streaming.jobs import TO_END, forward_topic, run_to_end
+from tariffline.streaming.jobs import TO_END, forward_topic, rate_topic_read, run_to_end
 from tariffline.streaming.offsets import holds, with_offsets
 
 
@@ -47,3 +48,10 @@ def test_state_holds_ranges_not_messages(spark, scratch):
     query = forward_topic(read_rate_topic(spark, "t", "table", f"{scratch}/topic.parquet"), f"{scratch}/out", f"{scratch}/state", TO_END)
     run_to_end(query)
     assert sum(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) <= 4
+
+
+@pytest.mark.parametrize("query", [rate_topic_read])
+def test_topics_are_forwarded_with_any_state_store(plain_session, scratch, query):
+    rows = [(None, b"", RATE_TOPIC, 0, o, dt.datetime(2026, 3, 2), 0) for o in [1, 2, 2, 5]]
+    plain_session.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{scratch}/rate_topic.parquet")
+    assert sorted(r["offset"] for r in query(plain_session, scratch).collect()) == [1, 2, 5]
