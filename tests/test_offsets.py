@@ -7,7 +7,7 @@ import pytest
 
 from tariffline.plans.rates import RATE_TOPIC
 from tariffline.sources.streams import TOPIC_SCHEMA, read_rate_topic
-from tariffline.streaming.jobs import TO_END, forward_topic, rate_topic_read, run_to_end
+from tariffline.streaming.jobs import TO_END, forward_topic, rate_message_dedup_stream, rate_topic_read, run_to_end
 from tariffline.streaming.offsets import holds, with_offsets
 
 
@@ -50,7 +50,7 @@ def test_state_holds_ranges_not_messages(spark, scratch):
     assert sum(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) <= 4
 
 
-@pytest.mark.parametrize("query", [rate_topic_read])
+@pytest.mark.parametrize("query", [rate_topic_read, rate_message_dedup_stream])
 def test_topics_are_forwarded_with_any_state_store(plain_session, scratch, query):
     rows = [(None, b"", RATE_TOPIC, 0, o, dt.datetime(2026, 3, 2), 0) for o in [1, 2, 2, 5]]
     plain_session.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{scratch}/rate_topic.parquet")
