@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 _BUCKET = "_bucket"
 
+# Size of the bitmap that tells which buckets are looked into: 32 MB, however many there are.
+_MARKS = 1 << 28
+
 
 def _bucketed(df: DataFrame, time_col: str, bucket: str) -> DataFrame:
     return df.withColumn(_BUCKET, F.date_trunc(bucket, F.col(time_col)))
@@ -74,6 +77,20 @@ def behind_high_mark(df: DataFrame, order_by: Sequence[str], event_time: str, de
             .select(*df.columns))
 
 
+def _in_buckets(rows: DataFrame, buckets: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those that agree with no row of ``buckets`` in ``columns``.
+
+    Each bucket sets one bit of a bitmap, chosen by its hash.  Every row with a bucket
+    passes; a few others do, where hashes meet.  ``rows`` are not shuffled.
+    """
+    mark = F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in columns]), F.lit(_MARKS))
+    page, bit = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    marked = buckets.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumns({"_page": page, "_bit": bit}).join(F.broadcast(marked), "_page")
+            .where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def asof_lookup(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str,
                 right_order: Sequence[str], values: Sequence[str],
                 bucket: str = "day") -> DataFrame:
@@ -102,8 +119,9 @@ def asof_lookup(left: DataFrame, right: DataFrame, keys: Sequence[str], left_tim
 
     # Within a (key, bucket): right rows sort before left rows at equal time, so
     # a right row at exactly the left time counts; ties among right rows go by
-    # the rest of right_order.
-    right_tagged = right_rows.select(
+    # the rest of right_order.  Right rows of other buckets only count in the summaries below.
+    looked_into = keyed_left.select(*keys, _BUCKET).distinct()
+    right_tagged = _in_buckets(right_rows, looked_into, [*keys, _BUCKET]).select(
         *keys, _BUCKET, F.col(right_time).alias("_t"), F.lit(0).alias("_side"),
         tie_struct.alias("_tie"), value_struct.alias("_val"), F.lit(None).cast(left_type).alias("_left"))
     left_tagged = keyed_left.select(
@@ -122,7 +140,7 @@ def asof_lookup(left: DataFrame, right: DataFrame, keys: Sequence[str], left_tim
     last_in_bucket = (right_rows.groupBy(*keys, _BUCKET)
                       .agg(F.max_by(value_struct, F.struct(*[F.col(c) for c in right_order])).alias("_last"))
                       .withColumn("_kind", F.lit(0)))
-    left_buckets = (keyed_left.select(*keys, _BUCKET).distinct()
+    left_buckets = (looked_into
                     .withColumn("_last", F.lit(None).cast(value_type)).withColumn("_kind", F.lit(1)))
     per_key = (Window.partitionBy(*keys).orderBy(_BUCKET, F.col("_kind").desc())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -13,6 +13,8 @@ from tariffline.functions import feed as ff
 from tariffline.operators.series import asof_lookup
 from tariffline.plans import catalogs, stays
 from tariffline.plans.tables import price_table_merge
+from tariffline.session import new_work_dir
+from tariffline.sources.tables import materialize
 
 
 def caseless(text: str) -> str:
@@ -74,7 +76,10 @@ def misquotes(quoted: DataFrame, files: DataFrame) -> DataFrame:
 
 def misquoted_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Stays sold at an outdated price, and what that cost; negative where the guest paid too much."""
-    quoted = stays.stay_quotes_frame(spark, folder).where(F.col("rate").isNotNull() & F.col("price").isNotNull())
+    quoted = (stays.stay_quotes_frame(spark, folder).where(F.col("rate").isNotNull() & F.col("price").isNotNull())
+              .select("stay_id", "hotel_id", "room_type", "booked_at", "price", "rate"))
+    # Looking up the catalogs goes over the quoted stays several times.
+    quoted = materialize(quoted, new_work_dir(spark, "quoted-stays"))
     return misquotes(quoted, catalogs.load_files(spark, folder, "file_id", "path", "modified_at", "content"))
 
 

@@ -63,3 +63,21 @@ def test_rooms_under_several_spellings(spark):
     assert {r["room_type"]: r["latest_name"] for r in found} == {
         "twin": "ｔｗｉｎ", " TWIN ": "ｔｗｉｎ", "ｔｗｉｎ": "ｔｗｉｎ", "été": "e\u0301te\u0301", "e\u0301te\u0301": "e\u0301te\u0301",
         "Straße  sea": "STRASSE\tSEA", "STRASSE\tSEA": "STRASSE\tSEA", "İ": "i̇", "i̇": "i̇"}
+
+
+@pytest.mark.parametrize("query", [reviews.misquoted_stays])
+def test_stays_are_priced_once(spark, scratch, query):
+    """Made-up stay, feed and catalog; the result reads the stays priced before, not the feed's records."""
+    at = dt.datetime(2026, 3, 2)
+    tables = {
+        "stay_nights": ([(1, "h", "twin", DAY, 0.5, at + dt.timedelta(days=2))],
+                        "stay_id long, hotel_id string, room_type string, stay_date date, draw double, booked_at timestamp"),
+        "feed_payloads": ([(1, "s", at, at, "h,twin,80;")],
+                          "payload_id long, source_host string, received_at timestamp, sent_at timestamp, value string"),
+        "catalog_files": ([(1, "catalogs/h/v01.csv", at, "hotel_id,room_type,base_price\nh,twin,90\n")],
+                          "file_id long, path string, modified_at timestamp, content string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    result = query(spark, scratch)
+    assert result.count() == 1
+    assert not [f for f in result.inputFiles() if "valid-records" in f]

@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tariffline.operators.series import asof_lookup, value_changes
+from tariffline.operators.series import _in_buckets, asof_lookup, value_changes
 
 BASE = dt.datetime(2026, 3, 1)
 # Times over four days in six-hour steps, so rows fall into several day buckets
@@ -46,3 +46,9 @@ def test_asof_lookup_matches_brute_force(spark, left, right):
     rdf = spark.createDataFrame(right, "k string, rt timestamp, rs int, v int")
     got = {r.id: r.v for r in asof_lookup(ldf, rdf, ["k"], "t", ["rt", "rs"], ["v"]).collect()}
     assert got == want
+
+
+def test_only_rows_of_the_buckets_looked_into_are_kept(spark):
+    rows = spark.range(3000).selectExpr("concat('r', id % 1000) AS k", "id AS v")
+    kept = _in_buckets(rows, rows.where("k IN ('r1', 'r20', 'r300')").select("k"), ["k"]).collect()
+    assert {r["v"] for r in kept} >= {i + 1000 * j for i in (1, 20, 300) for j in range(3)} and len(kept) < 30
