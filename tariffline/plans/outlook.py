@@ -10,6 +10,7 @@ from tariffline.operators.records import RECORD_ORDER
 from tariffline.plans import prices as prices_plan
 from tariffline.plans.stays import load_stays, quote_stays, with_season
 from tariffline.session import new_work_dir
+from tariffline.sources.tables import materialize
 
 ROOM_KEY = prices_plan.ROOM_KEY
 
@@ -44,6 +45,8 @@ def daily_price_index(spark: SparkSession, folder: str) -> DataFrame:
 # Waves that describe the distribution of a total.  More would only sharpen its steps.
 _WAVES = 64
 _HALVINGS = 40
+# Stays whose waves one task adds up: each may need a sum for every wave.
+_STAYS_A_TASK = 20_000
 
 
 def _wave(price: Column, coefficient: Column, angle: Column) -> Column:
@@ -69,7 +72,8 @@ def revenue_range(stays: DataFrame, tail: float = 0.05) -> DataFrame:
     key = ["hotel_id", "stay_month", "coefficient"]
     price, n, c = F.col("price"), F.col("n"), F.col("coefficient")
     levels = (stays.withColumn("stay_month", F.trunc("stay_date", "month").cast("date"))
-              .groupBy(*key, "price").agg(F.count("*").alias("n")))
+              .groupBy(*key, "price").agg(F.count("*").alias("n"))
+              .repartition(stays.count() // _STAYS_A_TASK + 1, *key))
     totals = levels.groupBy(*key).agg(
         F.sum("n").alias("stays"), F.sum(price * n).cast("double").alias("_sum"),
         F.sum(F.abs(price) * n).cast("double").alias("_reach"),
@@ -109,7 +113,9 @@ def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
                                    where=F.col("stay_date").isNotNull()))
     priced = quote_stays(stays, prices_plan.load_payloads(spark, folder),
                          records_path=new_work_dir(spark, "valid-records"))
-    return revenue_range(priced.where(F.col("price").isNotNull()))
+    # The forecast goes over the priced stays several times.
+    kept = priced.where(F.col("price").isNotNull()).select("hotel_id", "stay_date", "coefficient", "price")
+    return revenue_range(materialize(kept, new_work_dir(spark, "priced-stays")))
 
 
 DAILY_PRICE_INDEX_SQL = prices_plan.FEED_RECORDS_SQL.rstrip() + """,

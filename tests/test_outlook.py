@@ -65,7 +65,7 @@ def test_rooms_under_several_spellings(spark):
         "Straße  sea": "STRASSE\tSEA", "STRASSE\tSEA": "STRASSE\tSEA", "İ": "i̇", "i̇": "i̇"}
 
 
-@pytest.mark.parametrize("query", [reviews.misquoted_stays])
+@pytest.mark.parametrize("query", [outlook.revenue_forecast, reviews.misquoted_stays])
 def test_stays_are_priced_once(spark, scratch, query):
     """Made-up stay, feed and catalog; the result reads the stays priced before, not the feed's records."""
     at = dt.datetime(2026, 3, 2)
