@@ -7,7 +7,8 @@ import pytest
 
 from tariffline.plans.rates import RATE_TOPIC
 from tariffline.sources.streams import TOPIC_SCHEMA, read_rate_topic
-from tariffline.streaming.jobs import TO_END, forward_topic, rate_message_dedup_stream, rate_topic_read, run_to_end
+from tariffline.streaming.jobs import (TO_END, forward_topic, rate_message_dedup_stream, rate_topic_read, rocksdb_state,
+                                       run_to_end)
 from tariffline.streaming.offsets import holds, with_offsets
 
 
@@ -55,3 +56,12 @@ def test_topics_are_forwarded_with_any_state_store(plain_session, scratch, query
     rows = [(None, b"", RATE_TOPIC, 0, o, dt.datetime(2026, 3, 2), 0) for o in [1, 2, 2, 5]]
     plain_session.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{scratch}/rate_topic.parquet")
     assert sorted(r["offset"] for r in query(plain_session, scratch).collect()) == [1, 2, 5]
+
+
+def test_state_has_a_few_partitions_a_core(plain_session):
+    setting, most = "spark.sql.shuffle.partitions", 4 * plain_session.sparkContext.defaultParallelism
+    for asked in (most + 1000, 2):
+        plain_session.conf.set(setting, str(asked))
+        with rocksdb_state(plain_session):
+            assert int(plain_session.conf.get(setting)) == min(asked, most)
+        assert plain_session.conf.get(setting) == str(asked)
