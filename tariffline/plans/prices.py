@@ -23,7 +23,7 @@ from tariffline.operators.keyed import latest_by_key, one_per_key
 from tariffline.operators.records import (RECORD_ORDER, hotel_counts, parse_records, rejected_records,
                                           split_payloads, valid_records, valid_rows)
 from tariffline.operators.series import value_changes
-from tariffline.sources.tables import read_table, spread
+from tariffline.sources.tables import PAYLOADS_A_TASK, deal_out, read_table, spread
 
 ROOM_KEY = ("hotel_id", "room_type")
 
@@ -101,7 +101,8 @@ def storable_records(payloads: DataFrame, distinct: bool) -> DataFrame:
 
 def current_prices(payloads: DataFrame) -> DataFrame:
     """Latest valid price per exact (hotel_id, room_type), ordered by arrival, payload, position."""
-    latest = latest_by_key(storable_records(payloads, distinct=False), ROOM_KEY,
+    dealt = deal_out(payloads.select("payload_id", "received_at", "value"), PAYLOADS_A_TASK, "payload_id")
+    latest = latest_by_key(storable_records(dealt, distinct=False), ROOM_KEY,
                            RECORD_ORDER, ["amount"])
     return latest.select("hotel_id", "room_type", F.col("amount").alias("price"),
                          F.col("received_at").alias("updated_at"))
