@@ -20,7 +20,7 @@ from tariffline.plans import stays as stays_plan
 from tariffline.session import new_work_dir
 from tariffline.sinks.keyed_table import KeyedTable, SnapshotTable
 from tariffline.sinks.topic import write_topic
-from tariffline.sources.tables import materialize, read_table, spread
+from tariffline.sources.tables import RECORDS_A_TASK, deal_out, materialize, read_table, spread
 
 ROOM_KEY = ("hotel_id", "room_type")
 
@@ -85,7 +85,8 @@ def run_price_merge(spark: SparkSession, folder: str, target: str) -> SnapshotTa
             "payload_id", F.col("pos").cast("int").alias("pos"), "received_at",
             F.when(rejected, F.col("record")).alias("record"), "hotel_id", "room_type", "amount", "reason"),
         target.rstrip("/") + "_records")
-    latest = latest_by_key(records.where(F.col("reason").isNull()), ROOM_KEY, RECORD_ORDER, ["amount"])
+    valid = deal_out(records, RECORDS_A_TASK, "payload_id").where(F.col("reason").isNull())
+    latest = latest_by_key(valid, ROOM_KEY, RECORD_ORDER, ["amount"])
     feed_prices = latest.select(*ROOM_KEY, F.col("amount").alias("price"),
                                 F.col("received_at").alias("updated_at"))
     table.publish(spark, merge_prices(current, feed_prices))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tariffline.plans import prices
+from tariffline.plans import prices, tables
 from tariffline.sources.tables import deal_out
 
 AT = dt.datetime(2026, 3, 2)
@@ -27,3 +27,16 @@ def test_current_prices_deal_payloads_out(spark, monkeypatch, capsys):
     current.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert {r["room_type"]: int(r["price"]) for r in current.collect()} == {f"room {i}": 36 + i for i in range(4)}
+
+
+def _stored(spark, folder):
+    _feed(spark).write.parquet(f"{folder}/feed_payloads.parquet")
+    spark.sql("SELECT 'h' AS hotel_id, ' ROOM 1' AS room_type, CAST(5 AS DECIMAL(12,2)) AS price, TIMESTAMP '2026-01-01' AS written_at") \
+        .write.parquet(f"{folder}/stored_prices.parquet")
+
+
+def test_merge_deals_records_out(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "RECORDS_A_TASK", 7)
+    _stored(spark, scratch)
+    merged = {r["room_type"]: int(r["price"]) for r in tables.price_table_merge(spark, scratch).collect()}
+    assert merged == {" ROOM 1": 5, **{f"room {i}": 36 + i for i in range(4)}}
