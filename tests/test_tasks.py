@@ -3,6 +3,7 @@
 import datetime as dt
 
 from tariffline.plans import prices, tables
+from tariffline.plans.reviews import duplicate_rooms
 from tariffline.sources.tables import deal_out
 
 AT = dt.datetime(2026, 3, 2)
@@ -40,3 +41,10 @@ def test_merge_deals_records_out(spark, scratch, monkeypatch):
     _stored(spark, scratch)
     merged = {r["room_type"]: int(r["price"]) for r in tables.price_table_merge(spark, scratch).collect()}
     assert merged == {" ROOM 1": 5, **{f"room {i}": 36 + i for i in range(4)}}
+
+
+def test_spellings_are_found_in_a_table_merged_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "RECORDS_A_TASK", 7)
+    _stored(spark, scratch)
+    found = duplicate_rooms(spark, scratch).collect()
+    assert {(r["room_type"], r["latest_name"]) for r in found} == {(" ROOM 1", "room 1"), ("room 1", "room 1")}
