@@ -20,7 +20,8 @@ from tariffline.plans import stays as stays_plan
 from tariffline.session import new_work_dir
 from tariffline.sinks.keyed_table import KeyedTable, SnapshotTable
 from tariffline.sinks.topic import write_topic
-from tariffline.sources.tables import RECORDS_A_TASK, deal_out, materialize, read_table, spread
+from tariffline.sources.tables import (PAYLOADS_A_TASK, RECORDS_A_TASK, deal_out, materialize, read_table,
+                                       spread)
 
 ROOM_KEY = ("hotel_id", "room_type")
 
@@ -243,10 +244,12 @@ def load_price_history(payloads: DataFrame, target: str) -> None:
 
     Payloads are spread by ranges of date and id before they are parsed: a busy day
     takes many tasks, a task writes into few date folders, and copies of a payload
-    meet in one task without another shuffle.
+    meet in one task without another shuffle.  Their number is bounded for each task, which
+    sorts its records by date to write them.
     """
     dated = payloads.select("payload_id", "received_at", "value", F.to_date("received_at").alias("arrival_date"))
-    unique = one_per_key(dated.repartitionByRange("arrival_date", "payload_id"), ["arrival_date", "payload_id"])
+    tasks = payloads.count() // PAYLOADS_A_TASK + 1
+    unique = one_per_key(dated.repartitionByRange(tasks, "arrival_date", "payload_id"), ["arrival_date", "payload_id"])
     valid = F.col("reason").isNull()
     rows = payload_price_records(unique).select(
         "payload_id", F.col("pos").cast("int").alias("pos"), "received_at",

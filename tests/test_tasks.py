@@ -1,6 +1,7 @@
 """Steps that sort the records of a task get a bounded number of them."""
 
 import datetime as dt
+import re
 
 from tariffline.plans import prices, tables
 from tariffline.plans.reviews import duplicate_rooms
@@ -48,3 +49,11 @@ def test_spellings_are_found_in_a_table_merged_by_many_tasks(spark, scratch, mon
     _stored(spark, scratch)
     found = duplicate_rooms(spark, scratch).collect()
     assert {(r["room_type"], r["latest_name"]) for r in found} == {(" ROOM 1", "room 1"), ("room 1", "room 1")}
+
+
+def test_history_is_loaded_by_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "PAYLOADS_A_TASK", 7)
+    tables.load_price_history(_feed(spark), f"{scratch}/history")
+    history = tables.read_price_history(spark, f"{scratch}/history")
+    assert history.count() == 40
+    assert len({re.search(r"part-(\d+)", f)[1] for f in history.inputFiles()}) > 3
