@@ -195,7 +195,9 @@ def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 rows = batch.slice(at, ROWS)
-                texts = pa.array([encoder.decode(ids or []) for ids in rows["ids"].to_pylist()], pa.string())
+                ids = rows["ids"].flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum([0, *(size or 0 for size in rows["ids"].value_lengths().to_pylist())]).tolist()
+                texts = pa.array([encoder.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(

@@ -58,3 +58,10 @@ def test_every_row_is_encoded(spark, library):
     assert sorted((r["doc_id"], r["ids"], r["text"]) for r in found) == sorted(
         (i // 2, library.encode(t or ""), t or "") for i, t in enumerate(texts))
     assert encode_texts(rows.limit(0), PATH).count() == 0
+
+
+def test_ids_are_decoded_row_by_row(spark, library):
+    lists = [library.encode("river stones"), None, [], library.encode("naïve 🙂"), None]
+    rows = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>").coalesce(1)
+    found = {r["doc_id"]: (r["ids"], r["text"]) for r in decode_ids(rows, PATH).collect()}
+    assert found == {i: (ids, library.decode(ids or [])) for i, ids in enumerate(lists)}
