@@ -38,10 +38,10 @@ SYMBOLS = 32            # that segments tell apart; others only seem more alike
 # Items that one task compares at once; more are compared in several passes.
 ITEMS_AT_ONCE = 20_000
 
-_BYTES_AT_ONCE = 1 << 14
+_BYTES_AT_ONCE = 1 << 16
 _HITS_AT_ONCE = 1 << 19
 _MARGIN = 4             # bytes around a match that tell whether it begins or ends inside a word
-_COMPARED_AT_ONCE = 1 << 13
+_COMPARED_AT_ONCE = 1 << 15
 _TABLE_BITS = 20
 _GAP = bytes(2 * max(SEGMENTS))
 _random = np.random.default_rng(5)
@@ -152,10 +152,12 @@ def edits_between_borders(item: bytes, text: bytes) -> int:
         inside.append(word)
     border = [True, *(not (one and other) for one, other in zip(inside, inside[1:])), True]
     best = len(item)
-    for end, edits in enumerate(_edits(item, text), 1):
-        if edits < best and border[end]:
-            before = text[max(end - 2 * len(item), 0):end][::-1]
-            best = min([best, *(n for i, n in enumerate(_edits(item[::-1], before, True), 1) if border[end - i])])
+    # The nearest ends first: a part has at least the edits that its end has without borders.
+    for edits, end in sorted((n, i) for i, n in enumerate(_edits(item, text), 1) if border[i]):
+        if edits >= best:
+            break
+        before = text[max(end - len(item) - best, 0):end][::-1]
+        best = min([best, *(n for i, n in enumerate(_edits(item[::-1], before, True), 1) if border[end - i])])
     return best
 
 
@@ -238,14 +240,14 @@ class ItemFinder:
                 at = np.flatnonzero(np.arange(len(text)) + reach <= len(text))
                 owners = self.short.nearest(np.full(len(at), number), at + size // 2)
                 walks[size].append((keys[at], owners, at - self.short.starts[owners]))
-        self.known = np.zeros(1 << _TABLE_BITS, bool)
         self.walks = {}
         for size, parts in sorted(walks.items()):
             keys, owners, offsets = (np.concatenate(x) for x in zip(*parts))
             order = np.argsort(keys, kind="stable")
             distinct, first = np.unique(keys[order], return_index=True)
-            self.known[distinct >> np.uint32(32 - _TABLE_BITS)] = True
-            self.walks[size] = (distinct, np.append(first, len(keys)), owners[order].astype(np.int32),
+            known = np.zeros(1 << _TABLE_BITS, bool)
+            known[distinct >> np.uint32(32 - _TABLE_BITS)] = True
+            self.walks[size] = (known, distinct, np.append(first, len(keys)), owners[order].astype(np.int32),
                                 offsets[order].astype(np.int32))
 
     def find(self, texts: Sequence[str | None]) -> list[list[tuple[int, int]]]:
@@ -288,8 +290,8 @@ class ItemFinder:
             part = joined[begin:begin + _BYTES_AT_ONCE + 2 * LONGEST_WALK]
             for size, hashes in walk_keys(part, list(self.walks)):
                 hashes = hashes[:_BYTES_AT_ONCE]
-                keys, first, owners, offsets = self.walks[size]
-                at = np.flatnonzero(self.known[hashes >> np.uint32(32 - _TABLE_BITS)])
+                known, keys, first, owners, offsets = self.walks[size]
+                at = np.flatnonzero(known[hashes >> np.uint32(32 - _TABLE_BITS)])
                 key = np.minimum(np.searchsorted(keys, hashes[at]), len(keys) - 1)
                 same = keys[key] == hashes[at]
                 at, key = at[same], key[same]

@@ -237,6 +237,14 @@ def test_border_distance_equals_a_plain_one():
             [len(item), *(plain(item, text[i:j]) for i in free for j in free if i < j)])
 
 
+def test_an_item_is_compared_with_few_parts_of_a_text(monkeypatch):
+    compared, edits = [], contamination._edits
+    monkeypatch.setattr(contamination, "_edits", lambda *args: compared.append(1) or edits(*args))
+    item = contamination.normalised(prose(3, 40))
+    assert contamination.edits_between_borders(item, b"before " + item + b" and after it") == 0
+    assert len(compared) <= 3
+
+
 @pytest.mark.parametrize("size", [30, 80, 230])
 def test_items_with_scattered_edits_are_found_up_to_the_limit(size):
     draw = random.Random(size)
